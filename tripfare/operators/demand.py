@@ -72,19 +72,24 @@ def rolling_demand(cleaned: DataFrame, days: int = 7) -> DataFrame:
 
     Calendar days define the window, so a day without trips counts as 0.
     Each day's count is sent to the ``days`` dates whose windows contain it
-    and summed there: a distributed aggregate, with no single-task window
-    over the whole date range.
+    (its own date among them) and summed there in one aggregate over the
+    daily counts: no single-task window over the date range, and no second
+    pass over the trips. Dates reached only by the spread have no trips of
+    their own and are dropped.
     """
-    daily = cleaned.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(_count().alias("trip_count"))
+    daily = cleaned.groupBy(F.to_date(PICKUP).alias("day")).agg(_count().alias("n"))
     spread = daily.select(
-        "pickup_date", "trip_count", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
-    ).select(F.date_add("pickup_date", F.col("offset")).alias("pickup_date"), "trip_count")
-    window_totals = spread.groupBy("pickup_date").agg(F.sum("trip_count").alias(f"trips_{days}d"))
-    return daily.join(window_totals, "pickup_date", "left").select(
-        "pickup_date",
-        "trip_count",
-        F.col(f"trips_{days}d").cast("bigint").alias(f"trips_{days}d"),
-        (F.col(f"trips_{days}d") / F.lit(float(days))).alias(f"avg_{days}d"),
+        "day", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
+    ).select(F.date_add("day", F.col("offset")).alias("pickup_date"), "n", (F.col("offset") == 0).alias("own"))
+    total = f"trips_{days}d"
+    return (
+        spread.groupBy("pickup_date")
+        .agg(
+            F.sum(F.when(F.col("own"), F.col("n"))).cast("bigint").alias("trip_count"),
+            F.sum("n").cast("bigint").alias(total),
+        )
+        .where(F.col("trip_count").isNotNull())
+        .select("pickup_date", "trip_count", total, (F.col(total) / F.lit(float(days))).alias(f"avg_{days}d"))
     )
 
 
@@ -196,7 +201,7 @@ def airport_trip_summary(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     size-checked broadcast, so trips are never shuffled for the lookup.
     """
     airports = broadcast_if_small(
-        zones.where(F.col("service_zone").isin(*AIRPORT_SERVICE_ZONES)).select("LocationID").distinct()
+        zones.where(F.col("service_zone").isin(*AIRPORT_SERVICE_ZONES)).select("LocationID")
     )
     pu = airports.select(F.col("LocationID").alias("pu_airport"))
     do = airports.select(F.col("LocationID").alias("do_airport"))

@@ -76,9 +76,28 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     return raw.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def _fixed_width(dtype: T.DataType) -> bool:
+    return not isinstance(dtype, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType))
+
+
 def dedupe_trips(raw: DataFrame, key: str = "trip_id") -> DataFrame:
-    """One record per key; copies of a re-delivered record are identical."""
-    return raw.dropDuplicates([key])
+    """One record per key; copies of a re-delivered record are identical.
+
+    ``dropDuplicates`` keeps the first value of every other column, and a
+    string column forces that into a sort-based aggregate. Because copies are
+    identical, the variable-width columns can join the grouping key instead,
+    which leaves only fixed-width buffers: a hash aggregate with map-side
+    partial aggregation, so even a key with a huge number of copies sends one
+    row per task to the shuffle. Values are kept bit for bit (no float
+    normalisation, unlike a whole-row ``distinct``).
+    """
+    variable = [f.name for f in raw.schema.fields if f.name != key and not _fixed_width(f.dataType)]
+    rest = [c for c in raw.columns if c != key and c not in variable]
+    return (
+        raw.groupBy(key, *variable)
+        .agg(*[F.first(c).alias(c) for c in rest])
+        .select(*raw.columns)
+    )
 
 
 def duplicate_report(raw: DataFrame, key: str = "trip_id") -> DataFrame:
