@@ -1,16 +1,18 @@
 """A trip table keyed by trip id, kept current by merging batches of records.
 
 A record whose id is already in the table replaces the stored one; other
-records are inserted. The table is partitioned by pickup date: copies of a
-trip are identical, so they always land in the same partition, and a batch
-rewrites only the dates it touches (recent days plus a few late ones), not
-the whole table.
-
-Each merge is copy-on-write and never deletes: the touched partitions are
-written as a new version, then a commit record lists them. A read takes,
-per partition, the latest committed version. Merging a batch that is
-already committed does nothing, and merging the same records again yields
-the same rows, so a replayed micro-batch cannot duplicate data.
+records are inserted. Re-delivered trip records are identical copies, so
+replacing a stored record by its copy leaves the row unchanged: a merge only
+has to append the records whose id is not stored yet. That keeps merges
+cheap at any table size:
+
+* the table is partitioned by pickup date, and copies share their pickup
+  date, so the existing ids a batch must be checked against are read only
+  from the dates the batch touches, and only their ``trip_id`` column;
+* nothing is ever rewritten or deleted: each merge appends one new version
+  of rows and then a commit record. Readers take committed versions only,
+  so a half-written retry is invisible, a committed version is skipped when
+  replayed, and merging records that are already stored appends nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripfare.operators.quality import dedupe_trips
 from tripfare.schema import PICKUP, TRIP_SCHEMA
 from tripfare.session import broadcast_if_small
 from tripfare.streaming.source import run_to_completion
@@ -29,16 +32,12 @@ from tripfare.streaming.source import run_to_completion
 PARTITION = "pickup_date"
 
 COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("attempt", T.StringType()),
-        T.StructField(PARTITION, T.DateType()),
-        T.StructField("version", T.LongType()),
-    ]
+    [T.StructField("attempt", T.StringType()), T.StructField("version", T.LongType())]
 )
 
 
 class KeyedTripTable:
-    """Latest record per key, stored as versioned pickup-date partitions under ``root``."""
+    """One record per key, stored as appended versions partitioned by pickup date under ``root``."""
 
     def __init__(self, root: str, key: str = "trip_id", schema: T.StructType = TRIP_SCHEMA):
         self.root = root.rstrip("/")
@@ -54,14 +53,8 @@ class KeyedTripTable:
     def _is_committed(self, spark: SparkSession, version: int) -> bool:
         return self._commits(spark).where(F.col("version") == F.lit(version)).limit(1).count() > 0
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last committed merge of each partition."""
-        latest = (
-            self._commits(spark)
-            .groupBy(PARTITION)
-            .agg(F.max_by(F.struct("version", "attempt"), "version").alias("v"))
-            .select(PARTITION, F.col("v.version").alias("version"), F.col("v.attempt").alias("attempt"))
-        )
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of all committed versions, with the partition column."""
         stored = T.StructType(
             list(self.schema.fields)
             + [
@@ -73,40 +66,40 @@ class KeyedTripTable:
         try:
             data = spark.read.schema(stored).parquet(f"{self.root}/data")
         except AnalysisException:
+            return None
+        committed = broadcast_if_small(self._commits(spark))
+        return data.join(committed, ["version", "attempt"], "left_semi").select(*self.schema.fieldNames(), PARTITION)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table: one row per key."""
+        stored = self._stored(spark)
+        if stored is None:
             return spark.createDataFrame([], self.schema)
-        latest = broadcast_if_small(latest)
-        cond = (
-            (data["version"] == latest["version"])
-            & (data["attempt"] == latest["attempt"])
-            & data[PARTITION].eqNullSafe(latest[PARTITION])
-        )
-        return data.join(latest, cond, "left_semi").select(*self.schema.fieldNames())
+        return stored.select(*self.schema.fieldNames())
 
     def merge(self, records: DataFrame, version: int) -> None:
         """Upsert ``records`` by key as merge number ``version`` (idempotent per version)."""
         spark = records.sparkSession
         if self._is_committed(spark, version):
             return
-        batch = records.select(*self.schema.fieldNames()).dropDuplicates([self.key])
-        batch = batch.withColumn(PARTITION, F.to_date(PICKUP)).persist()
-        try:
-            touched = [r[PARTITION] for r in batch.select(PARTITION).distinct().collect()]
-            if not touched:
-                return
+        records = records.select(*self.schema.fieldNames())
+        incoming = dedupe_trips(records, self.key).withColumn(PARTITION, F.to_date(PICKUP))
+        stored = self._stored(spark)
+        if stored is not None:
+            touched = [r[0] for r in records.select(F.to_date(PICKUP)).distinct().collect()]
             dates = [d for d in touched if d is not None]
             in_touched = F.col(PARTITION).isin(dates) if dates else F.lit(False)
             if None in touched:
                 in_touched = in_touched | F.col(PARTITION).isNull()
-            existing = self.current(spark).withColumn(PARTITION, F.to_date(PICKUP)).where(in_touched)
-            merged = existing.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
-            attempt = "a" + uuid.uuid4().hex
-            merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(
-                f"{self.root}/data/version={version}/attempt={attempt}"
-            )
-            marker = spark.createDataFrame([(attempt, d) for d in touched], "attempt string, pickup_date date")
-            marker.write.mode("errorifexists").parquet(f"{self.root}/_commits/version={version}")
-        finally:
-            batch.unpersist()
+            known = stored.where(in_touched).select(self.key)
+            incoming = incoming.join(known, self.key, "left_anti")
+        attempt = "a" + uuid.uuid4().hex
+        # rebalance: AQE gives each date about one task, splitting a date that is too big
+        incoming.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(
+            f"{self.root}/data/version={version}/attempt={attempt}"
+        )
+        marker = spark.createDataFrame([(attempt,)], "attempt string")
+        marker.write.mode("errorifexists").parquet(f"{self.root}/_commits/version={version}")
 
 
 def start_upsert(stream: DataFrame, table: KeyedTripTable, checkpoint_dir: str, available_now: bool = True):
