@@ -1,8 +1,8 @@
 """Streaming jobs end with the same tables as their batch counterparts.
 
-The odd-case trip table is cut into files in stored (arrival) order; the
-streams read them a file per micro-batch, stop after the first half, and
-resume from their checkpoints once the rest has arrived.
+Trip tables are cut into files in stored order; the streams read them a
+file per micro-batch, stop after the first half, and resume from their
+checkpoints once the rest has arrived.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tripfare.operators.demand import daily_demand, hourly_demand
 from tripfare.operators.quality import SPAN_END, SPAN_START, dedupe_trips
 from tripfare.sources.trips import read_trips, table_path
 from tripfare.streaming import aggregates
-from tripfare.streaming.dedupe import DEDUPED_COLUMNS, start_dedupe
+from tripfare.streaming.dedupe import DEDUPED_COLUMNS, read_deduped, start_dedupe
 from tripfare.streaming.incremental import (
     incremental_clean_sink,
     read_incremental_clean,
@@ -133,8 +133,8 @@ def test_zone_window_stream_equals_brute_force(spark, ordered_arrivals, sf001):
 
 
 def test_dedupe_stream_passes_each_trip_once(spark, arrivals, odd):
-    run = _run_in_two_halves(spark, arrivals, lambda s, r: start_dedupe(s, f"{r}/out", f"{r}/cp"))
-    got = spark.read.parquet(f"{run}/out").select(*DEDUPED_COLUMNS)
+    run = _run_in_two_halves(spark, arrivals, lambda s, r: start_dedupe(s, f"{r}/seen", f"{r}/cp"))
+    got = read_deduped(spark, f"{run}/seen")
     want = dedupe_trips(read_trips(spark, table_path(odd, "trips"))).select(*DEDUPED_COLUMNS)
     assert_same_rows(rows_of(got.collect()), rows_of(want.collect()))
 

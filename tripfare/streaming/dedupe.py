@@ -1,35 +1,35 @@
 """Dropping re-delivered trip records from a stream.
 
-Copies of a record can arrive hours apart, and records can carry pickup
-times years outside the data set's span, so an event-time watermark cannot
-bound the set of seen ids without dropping real records. The seen trip ids
-are kept in the query's state store instead, partitioned by id across the
-shuffle partitions; for very large id sets use the RocksDB state store
-provider, which keeps state on local disk and checkpoints it incrementally.
-Output goes to Spark's file sink, whose own log makes it exactly-once.
+Every micro-batch is merged into a :class:`KeyedTripTable`, which appends
+only the trip ids it has not stored yet, so each id is passed on exactly
+once, however far apart its copies arrive and across restarts.
+
+This beats Spark's streaming ``dropDuplicates`` at scale on two counts:
+
+* the seen ids live in the table (partitioned by pickup date, read only for
+  the dates a batch touches and only the id column), not in an ever-growing
+  state store; pickups years outside the data set's span rule out an
+  event-time watermark as a bound;
+* each batch is first de-duplicated with a hash aggregate that collapses
+  copies inside each task, so an id delivered a huge number of times never
+  loads one task with all of its copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripfare.schema import DISTANCE, FARE, PICKUP
-from tripfare.streaming.source import run_to_completion
+from tripfare.streaming.upsert import KeyedTripTable, start_upsert
 
 DEDUPED_COLUMNS = ("trip_id", "VendorID", PICKUP, FARE, DISTANCE)
 
 
-def dedupe_stream(stream: DataFrame, key: str = "trip_id", columns: tuple[str, ...] = DEDUPED_COLUMNS) -> DataFrame:
-    """Each key passed on once, the first time it is seen."""
-    return stream.dropDuplicates([key]).select(*columns)
+def start_dedupe(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Pass each trip id of ``stream`` on once, into the keyed table at ``table_dir``."""
+    return start_upsert(stream, KeyedTripTable(table_dir), checkpoint_dir, available_now)
 
 
-def start_dedupe(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    writer = (
-        dedupe_stream(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-    )
-    return run_to_completion(writer, available_now)
+def read_deduped(spark: SparkSession, table_dir: str, columns: tuple[str, ...] = DEDUPED_COLUMNS) -> DataFrame:
+    """Every trip id passed on so far, with the record it first arrived with."""
+    return KeyedTripTable(table_dir).current(spark).select(*columns)

@@ -15,7 +15,7 @@ from tripfare.operators.cleaning import clean_trips
 from tripfare.session import run_dir
 from tripfare.sources.sinks import write_and_read_table
 from tripfare.streaming import aggregates
-from tripfare.streaming.dedupe import DEDUPED_COLUMNS, start_dedupe
+from tripfare.streaming.dedupe import read_deduped, start_dedupe
 from tripfare.streaming.incremental import read_incremental_clean, start_incremental_clean
 from tripfare.streaming.source import read_trip_stream
 from tripfare.streaming.upsert import KeyedTripTable, start_upsert
@@ -65,5 +65,5 @@ def zone_window_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed trip id passed on once."""
     root = run_dir(spark, "dedupe_stream")
-    start_dedupe(_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select(*DEDUPED_COLUMNS)
+    start_dedupe(_stream(spark, data_dir), f"{root}/seen", f"{root}/checkpoint")
+    return read_deduped(spark, f"{root}/seen")
