@@ -16,6 +16,7 @@ from tripfare.operators import demand, diagnostics
 from tripfare.operators import regression as reg
 from tripfare.operators.cleaning import MissingColumnsError, clean_trips
 from tripfare.operators.histogram import equal_width_histogram
+from tripfare.operators.outliers import sequential_fences
 from tripfare.operators.sampling import key_sample
 from tripfare.plans import jobs
 from tripfare.plans.fare_model import train_fare_model
@@ -88,10 +89,10 @@ def test_metrics_match_mllib_evaluator(model):
         assert value == pytest.approx(ev.evaluate(preds), rel=1e-9)
 
 
-def test_sketched_fences_are_within_their_rank_error(cleaned, model):
+def test_sketched_fences_are_within_their_rank_error(cleaned):
     segment = cleaned.where("RatecodeID = 1")
     rows = segment
-    for fence in model.fences:
+    for fence in sequential_fences(segment, exact=False):
         values = np.sort(np.array([r[0] for r in rows.select(fence.column_name).collect()]))
         m = len(values)
         for p, q in ((0.25, fence.q1), (0.75, fence.q3)):

@@ -13,6 +13,7 @@ import pytest
 from tests.conftest import assert_same_rows, rows_of
 from tests.duck import run_sql
 from tripfare.operators import cleaning_sql, demand_sql, outliers_sql, quality_sql
+from tripfare.plans import fare_model_sql as model_sql
 from tripfare.plans import jobs
 
 # query job, its SQL, whether row order is part of the result
@@ -58,6 +59,20 @@ CASES = {
     "speed_outliers": (jobs.speed_outliers, quality_sql.SPEED_OUTLIERS_SQL, False),
     "amount_consistency_check": (jobs.amount_consistency_check, quality_sql.AMOUNT_CONSISTENCY_CHECK_SQL, False),
     "unlisted_zone_counts": (jobs.unlisted_zone_counts, quality_sql.UNLISTED_ZONE_COUNTS_SQL, False),
+    "remove_outliers": (jobs.remove_outliers, model_sql.REMOVE_OUTLIERS_SQL, False),
+    "train_test_split": (jobs.train_test_split, model_sql.TRAIN_TEST_SPLIT_SQL, False),
+    "fit_elastic_net": (jobs.fit_elastic_net, model_sql.FIT_ELASTIC_NET_SQL, False),
+    "cv_scores": (jobs.cv_scores, model_sql.CV_SCORES_SQL, True),
+    "train_fare_model": (jobs.train_fare_model, model_sql.TRAIN_FARE_MODEL_SQL, False),
+    "predict_fares": (jobs.predict_fares, model_sql.PREDICT_FARES_SQL, False),
+    "regression_metrics": (jobs.regression_metrics, model_sql.REGRESSION_METRICS_SQL, False),
+    "fit_verdict": (jobs.fit_verdict, model_sql.FIT_VERDICT_SQL, False),
+    "evaluation_report": (jobs.evaluation_report, model_sql.EVALUATION_REPORT_SQL, False),
+    "prediction_extent": (jobs.prediction_extent, model_sql.PREDICTION_EXTENT_SQL, False),
+    "export_predictions_csv": (jobs.export_predictions_csv, model_sql.EXPORT_PREDICTIONS_CSV_SQL, True),
+    "score_trips": (jobs.score_trips, model_sql.SCORE_TRIPS_SQL, False),
+    "residual_histogram": (jobs.residual_histogram, model_sql.RESIDUAL_HISTOGRAM_SQL, True),
+    "residual_density": (jobs.residual_density, model_sql.RESIDUAL_DENSITY_SQL, True),
 }
 
 

@@ -80,14 +80,22 @@ class FareModel:
 def train_fare_model(
     cleaned: DataFrame,
     rate_code: float = STANDARD_RATE,
-    exact_fences: bool = False,
+    exact_fences: bool = True,
     relative_error: float = QUARTILE_RELATIVE_ERROR,
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SPLIT_SEED,
     folds: int = FOLDS,
     grid: list[tuple[float, float, int]] | None = None,
 ) -> FareModel:
-    """Trim, split, cross-validate and refit the fare model; see the module notes."""
+    """Trim, split, cross-validate and refit the fare model; see the module notes.
+
+    Fences use exact quartiles by default. Fares sit on 50-cent steps, so a
+    sketched quartile can land one step away from the exact one and move
+    thousands of rows across a fence; exact quartiles make the trimmed rows,
+    and so the model, the same on every run. Their buffers count distinct
+    fares and distances, not rows. ``exact_fences=False`` uses the sketch
+    with ``relative_error``.
+    """
     grid = grid if grid is not None else reg.parameter_grid()
     segment = standard_rate_segment(cleaned, rate_code).select(*MODEL_COLUMNS)
     fences = sequential_fences(segment, exact=exact_fences, relative_error=relative_error)
@@ -142,32 +150,3 @@ def cv_scores_frame(spark, model: FareModel) -> DataFrame:
         f"{fold_cols}, mean_rmse double, is_best boolean"
     )
     return spark.createDataFrame(rows, schema)
-
-
-def model_summary(spark, model: FareModel, metrics_row) -> DataFrame:
-    """One row: stage row counts, chosen parameters, the line and held-out metrics."""
-    best = model.best
-    row = (
-        model.segment_rows,
-        model.trimmed_rows,
-        model.train_rows,
-        model.test_rows,
-        best.reg_param if best else None,
-        best.elastic_net_param if best else None,
-        best.max_iter if best else None,
-        model.coefficient,
-        model.intercept,
-        metrics_row["rmse"] if metrics_row else None,
-        metrics_row["r2"] if metrics_row else None,
-    )
-    schema = (
-        "segment_rows bigint, trimmed_rows bigint, train_rows bigint, test_rows bigint, "
-        "reg_param double, elastic_net_param double, max_iter int, coefficient double, "
-        "intercept double, rmse double, r2 double"
-    )
-    return spark.createDataFrame([row], schema)
-
-
-def fit_on_training(model: FareModel, reg_param: float = 0.001, elastic_net_param: float = 0.0) -> tuple[float | None, float | None]:
-    """Line fitted on all training rows with given penalty settings."""
-    return reg.elastic_net_line(model.train_moments, reg_param, elastic_net_param)

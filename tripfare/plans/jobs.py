@@ -59,7 +59,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(_trips(spark, data_dir))
 
 
-def _model(spark: SparkSession, data_dir: str, exact_fences: bool = False) -> FareModel:
+def _model(spark: SparkSession, data_dir: str, exact_fences: bool = True) -> FareModel:
     return train_model(_cleaned(spark, data_dir), exact_fences=exact_fences)
 
 
@@ -328,9 +328,12 @@ def outlier_fences_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard-rate cleaned trips inside both fences, all cleaned columns."""
+    """Standard-rate cleaned trips inside both fences (exact quartiles), all cleaned columns.
+
+    These are the rows the fare model trains and tests on.
+    """
     segment = standard_rate_segment(_cleaned(spark, data_dir))
-    return apply_fences(segment, sequential_fences(segment))
+    return apply_fences(segment, sequential_fences(segment, exact=True))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
