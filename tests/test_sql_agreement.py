@@ -12,9 +12,11 @@ import pytest
 
 from tests.conftest import assert_same_rows, rows_of
 from tests.duck import run_sql
-from tripfare.operators import cleaning_sql, demand_sql, outliers_sql, quality_sql
+from tripfare.operators import cleaning_sql, demand_sql, outliers_sql, quality_sql, sampling_sql
 from tripfare.plans import fare_model_sql as model_sql
 from tripfare.plans import jobs
+from tripfare.streaming import jobs as stream_jobs
+from tripfare.streaming import streaming_sql
 
 # query job, its SQL, whether row order is part of the result
 CASES = {
@@ -73,6 +75,30 @@ CASES = {
     "score_trips": (jobs.score_trips, model_sql.SCORE_TRIPS_SQL, False),
     "residual_histogram": (jobs.residual_histogram, model_sql.RESIDUAL_HISTOGRAM_SQL, True),
     "residual_density": (jobs.residual_density, model_sql.RESIDUAL_DENSITY_SQL, True),
+    "schema_report": (jobs.schema_report, quality_sql.SCHEMA_REPORT_SQL, True),
+    "sample_trips": (jobs.sample_trips, sampling_sql.SAMPLE_TRIPS_SQL, False),
+    "distance_fare_points": (jobs.distance_fare_points, sampling_sql.DISTANCE_FARE_POINTS_SQL, False),
+    "fare_histogram_sampled": (jobs.fare_histogram_sampled, sampling_sql.FARE_HISTOGRAM_SAMPLED_SQL, True),
+    "fare_central_tendency_sampled": (
+        jobs.fare_central_tendency_sampled,
+        sampling_sql.FARE_CENTRAL_TENDENCY_SAMPLED_SQL,
+        False,
+    ),
+    "distance_fare_trend_sampled": (
+        jobs.distance_fare_trend_sampled,
+        sampling_sql.DISTANCE_FARE_TREND_SAMPLED_SQL,
+        False,
+    ),
+    "incremental_clean_trips": (stream_jobs.incremental_clean_trips, streaming_sql.INCREMENTAL_CLEAN_TRIPS_SQL, False),
+    "upsert_cleaned_trips": (stream_jobs.upsert_cleaned_trips, streaming_sql.UPSERT_CLEANED_TRIPS_SQL, False),
+    "hourly_demand_stream": (stream_jobs.hourly_demand_stream, streaming_sql.HOURLY_DEMAND_STREAM_SQL, True),
+    "daily_totals_stream": (stream_jobs.daily_totals_stream, streaming_sql.DAILY_TOTALS_STREAM_SQL, False),
+    "zone_window_demand_stream": (
+        stream_jobs.zone_window_demand_stream,
+        streaming_sql.ZONE_WINDOW_DEMAND_STREAM_SQL,
+        False,
+    ),
+    "dedupe_trips_stream": (stream_jobs.dedupe_trips_stream, streaming_sql.DEDUPE_TRIPS_STREAM_SQL, False),
 }
 
 

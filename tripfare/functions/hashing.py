@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from tripfare.functions.columns import col
 
 TWO_POW_32 = 4294967296.0
-_MASK_53 = (1 << 53) - 1
-TWO_POW_53 = float(1 << 53)
 
 
 def md5_prefix_hash(purpose: str, seed: int, key: str | Column) -> Column:
     """First 8 hex digits of md5('<purpose>:<seed>:<key>') as an unsigned integer.
 
     The text form makes the value easy to reproduce in any SQL engine, which
-    is why the train/test split and the folds use it.
+    is why samples, the train/test split and the folds all use it.
     """
     text = F.concat(F.lit(f"{purpose}:{seed}:"), col(key).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
@@ -31,9 +29,3 @@ def md5_prefix_hash(purpose: str, seed: int, key: str | Column) -> Column:
 def md5_unit(purpose: str, seed: int, key: str | Column) -> Column:
     """``md5_prefix_hash`` scaled to [0, 1)."""
     return md5_prefix_hash(purpose, seed, key) / F.lit(TWO_POW_32)
-
-
-def fast_unit(purpose: str, seed: int, key: str | Column) -> Column:
-    """A uniform value in [0, 1) from xxhash64 of the key; cheaper than md5."""
-    h = F.xxhash64(F.lit(f"{purpose}:{seed}"), col(key))
-    return h.bitwiseAND(F.lit(_MASK_53)) / F.lit(TWO_POW_53)

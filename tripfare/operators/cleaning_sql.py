@@ -14,10 +14,10 @@ from __future__ import annotations
 from tripfare.schema import MEAN_FILLED_COLUMNS
 
 
-def _mode_sql(column: str, floating: bool) -> str:
+def _mode_sql(column: str, floating: bool, source: str) -> str:
     nan = f" AND NOT (CAST({column} AS VARCHAR) IN ('nan', '-nan'))" if floating else ""
     return (
-        f"(SELECT v FROM (SELECT {column} AS v, count(*) AS c FROM trips "
+        f"(SELECT v FROM (SELECT {column} AS v, count(*) AS c FROM {source} "
         f"WHERE {column} IS NOT NULL{nan} GROUP BY 1) ORDER BY c DESC, v LIMIT 1)"
     )
 
@@ -29,17 +29,26 @@ def _fill(column: str, fill: str, cast: str = "DOUBLE") -> str:
     )
 
 
-# Modes of the code columns and means of the amount columns over all raw rows.
-FILL_VALUES_SQL = (
-    "SELECT "
-    + _mode_sql("RatecodeID", True) + " AS f_RatecodeID, "
-    + _mode_sql("payment_type", False) + " AS f_payment_type, "
-    + _mode_sql("passenger_count", True) + " AS f_passenger_count, "
-    + ", ".join(f"(SELECT avg({c}) FROM trips WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))) AS f_{c}" for c in MEAN_FILLED_COLUMNS)
-)
+def fill_values_sql(source: str = "trips") -> str:
+    """Modes of the code columns and means of the amount columns over all rows of ``source``."""
+    return (
+        "SELECT "
+        + _mode_sql("RatecodeID", True, source) + " AS f_RatecodeID, "
+        + _mode_sql("payment_type", False, source) + " AS f_payment_type, "
+        + _mode_sql("passenger_count", True, source) + " AS f_passenger_count, "
+        + ", ".join(
+            f"(SELECT avg({c}) FROM {source} WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))) AS f_{c}"
+            for c in MEAN_FILLED_COLUMNS
+        )
+    )
 
-# Cleaned trips.
-CLEAN_TRIPS_SQL = f"""
+
+FILL_VALUES_SQL = fill_values_sql()
+
+
+def clean_trips_sql(source: str = "trips") -> str:
+    """Cleaned trips of the raw records in ``source``."""
+    return f"""
 SELECT
   trip_id,
   tpep_pickup_datetime,
@@ -63,14 +72,18 @@ FROM (
   SELECT t.*,
     CASE WHEN (CAST(passenger_count AS VARCHAR) IN ('nan', '-nan')) THEN NULL
          ELSE TRY_CAST(trunc(passenger_count) AS INTEGER) END AS pc
-  FROM trips t
+  FROM {source} t
   WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
     AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
     AND fare_amount > 0 AND NOT (CAST(fare_amount AS VARCHAR) IN ('nan', '-nan'))
     AND trip_distance > 0 AND NOT (CAST(trip_distance AS VARCHAR) IN ('nan', '-nan'))
-) r, ({FILL_VALUES_SQL}) f
+) r, ({fill_values_sql(source)}) f
 """
 
+
+# Cleaned trips.
+CLEAN_TRIPS_SQL = clean_trips_sql()
+
 # The fill values as a table.
 FILL_VALUES_TABLE_SQL = f"""
 SELECT column_name, method, fill_value FROM ({FILL_VALUES_SQL}) f,

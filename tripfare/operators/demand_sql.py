@@ -129,12 +129,12 @@ SELECT pickup_hour, count(*) AS card_trips,
 FROM clean WHERE payment_type = 1 GROUP BY 1
 """
 
-_PLAUSIBLE = "fare_amount > 0 AND fare_amount <= 100 AND trip_distance > 0 AND trip_distance < 50"
+PLAUSIBLE_SQL = "fare_amount > 0 AND fare_amount <= 100 AND trip_distance > 0 AND trip_distance < 50"
 
 FARE_PER_MILE_BY_ZONE_SQL = f"""{_CLEAN}
 SELECT PULocationID, count(*) AS trip_count, sum(fare_amount) / sum(trip_distance) AS fare_per_mile,
        sum(trip_distance) / (sum(duration_minutes) / 60.0) AS avg_mph
-FROM clean WHERE {_PLAUSIBLE} AND duration_minutes > 0 GROUP BY 1
+FROM clean WHERE {PLAUSIBLE_SQL} AND duration_minutes > 0 GROUP BY 1
 """
 
 DISTANCE_FARE_BY_HOUR_SQL = f"""{_CLEAN}
@@ -146,7 +146,7 @@ SELECT pickup_hour, count(*) AS n,
        CASE WHEN var_pop(trip_distance) = 0 THEN NULL
             ELSE avg(fare_amount) - covar_pop(trip_distance, fare_amount) / var_pop(trip_distance) * avg(trip_distance)
        END AS intercept
-FROM clean WHERE {_PLAUSIBLE} GROUP BY 1
+FROM clean WHERE {PLAUSIBLE_SQL} GROUP BY 1
 """
 
 FARE_DISTRIBUTION_BY_ZONE_SQL = f"""{_CLEAN},
@@ -163,7 +163,7 @@ FROM o GROUP BY 1
 """
 
 
-def _histogram_sql(values_sql: str, bins: int, count_name: str) -> str:
+def histogram_sql(values_sql: str, bins: int, count_name: str) -> str:
     return f"""{_CLEAN},
 v AS ({values_sql}),
 s AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v),
@@ -180,9 +180,9 @@ FROM range({bins}) i, p ORDER BY bin
 """
 
 
-FARE_HISTOGRAM_SQL = _histogram_sql("SELECT fare_amount AS x FROM clean", 50, "trip_count")
+FARE_HISTOGRAM_SQL = histogram_sql("SELECT fare_amount AS x FROM clean", 50, "trip_count")
 
-FARE_HISTOGRAM_0_100_SQL = _histogram_sql(
+FARE_HISTOGRAM_0_100_SQL = histogram_sql(
     "SELECT fare_amount AS x FROM clean WHERE fare_amount BETWEEN 0 AND 100", 50, "trip_count"
 )
 
@@ -202,7 +202,7 @@ SELECT count(*) AS n,
        CASE WHEN var_pop(trip_distance) = 0 THEN NULL
             ELSE avg(fare_amount) - covar_pop(trip_distance, fare_amount) / var_pop(trip_distance) * avg(trip_distance)
        END AS intercept
-FROM clean WHERE {_PLAUSIBLE}
+FROM clean WHERE {PLAUSIBLE_SQL}
 """
 
 DISTANCE_FARE_BAND_SQL = f"""{_CLEAN},
@@ -210,7 +210,7 @@ s AS (SELECT count(*) AS n, avg(trip_distance) AS mx, avg(fare_amount) AS my,
              regr_sxx(fare_amount, trip_distance) AS sxx, regr_syy(fare_amount, trip_distance) AS syy,
              regr_sxy(fare_amount, trip_distance) AS sxy,
              min(trip_distance) AS lo, max(trip_distance) AS hi
-      FROM clean WHERE {_PLAUSIBLE}),
+      FROM clean WHERE {PLAUSIBLE_SQL}),
 f AS (SELECT *, sxy / sxx AS b, my - sxy / sxx * mx AS a,
              sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0)) AS s FROM s WHERE n >= 3 AND sxx > 0),
 pts AS (SELECT CAST(i.range AS INTEGER) AS point, lo + i.range * ((hi - lo) / 99.0) AS x, f.* FROM f, range(100) i)

@@ -97,3 +97,13 @@ SELECT g.role, g.kind, (SELECT count(*) FROM k WHERE k.role = g.role AND k.kind
 FROM (VALUES ('pickup', 'null'), ('pickup', 'unlisted'), ('pickup', 'unknown'),
              ('dropoff', 'null'), ('dropoff', 'unlisted'), ('dropoff', 'unknown')) g(role, kind)
 """
+
+# Columns of the trip table with Spark's type names; every column read from a file may hold NULL.
+SCHEMA_REPORT_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END
+         AS data_type,
+       true AS nullable
+FROM information_schema.columns WHERE table_name = 'trips' ORDER BY ordinal_position
+"""

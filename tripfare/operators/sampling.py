@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripfare.functions.hashing import fast_unit, md5_prefix_hash, md5_unit
+from tripfare.functions.hashing import md5_prefix_hash, md5_unit
 
 # Seeds of the fare charts and of the distance-fare scatter chart.
 FARE_SAMPLE_SEED = 36
@@ -26,12 +26,12 @@ def key_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = FAR
     """Keep each row with probability ``fraction``, decided by its key alone."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return df.where(fast_unit("sample", seed, key) < F.lit(fraction))
+    return df.where(in_key_sample(fraction, seed, key))
 
 
 def in_key_sample(fraction: float = SAMPLE_FRACTION, seed: int = FARE_SAMPLE_SEED, key: str = "trip_id") -> F.Column:
-    """The sampling decision of :func:`key_sample` as a boolean column."""
-    return fast_unit("sample", seed, key) < F.lit(fraction)
+    """The sampling decision of :func:`key_sample`: md5('sample:<seed>:<key>') below ``fraction``."""
+    return md5_unit("sample", seed, key) < F.lit(fraction)
 
 
 def split_side(train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED, key: str = "trip_id") -> F.Column:
