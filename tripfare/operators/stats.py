@@ -8,8 +8,6 @@ of an error under ANSI mode.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,6 +186,3 @@ def trend_with_sample(df: DataFrame, sampled: Column, x: str = DISTANCE, y: str
         ols_intercept("s_").alias("intercept"),
     )
 
-
-def sqrt_2pi() -> float:
-    return math.sqrt(2.0 * math.pi)

@@ -87,9 +87,6 @@ MEAN_FILLED_COLUMNS = (
     "airport_fee",
 )
 
-# Columns appended by cleaning, in order.
-DERIVED_COLUMNS = ("duration_minutes", "pickup_hour", "pickup_day_of_week")
-
 # Columns cleaning cannot work without.
 CLEANING_INPUT_COLUMNS = REQUIRED_COLUMNS + MODE_FILLED_COLUMNS
 
