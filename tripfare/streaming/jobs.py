@@ -26,10 +26,11 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips built batch by batch from streamed records."""
+    """Cleaned trips built batch by batch from streamed records, then written filled."""
     root = run_dir(spark, "incremental_clean")
     start_incremental_clean(_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
-    return read_incremental_clean(spark, f"{root}/table")
+    cleaned = read_incremental_clean(spark, f"{root}/table")
+    return write_and_read_table(cleaned, f"{root}/cleaned", mode="overwrite")
 
 
 def upsert_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
