@@ -233,6 +233,11 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
+def schema_tree(df: DataFrame) -> str:
+    """The schema as Spark's indented tree text, for display."""
+    return df.schema.treeString()
+
+
 def preview(df: DataFrame, n: int = 20, key: str = "trip_id") -> DataFrame:
     """The ``n`` rows with the smallest key, ordered by it (distributed top-k)."""
     return df.orderBy(F.col(key).asc()).limit(n)
