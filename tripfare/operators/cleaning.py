@@ -133,26 +133,36 @@ def mean_filled_columns(df: DataFrame) -> list[str]:
     return [c for c in MEAN_FILLED_COLUMNS if c in df.columns]
 
 
-def _fill_aggregates(raw: DataFrame) -> list[Column]:
+def _fill_aggregates(raw: DataFrame, columns: Iterable[str] | None = None) -> list[Column]:
+    wanted = None if columns is None else set(columns)
     aggs = []
     for c in MODE_FILLED_COLUMNS:
+        if wanted is not None and c not in wanted:
+            continue
         v = nan_to_null(c) if _is_floating(_dtype(raw, c)) else F.col(c)
         # deterministic=True: the smallest value wins a tie
         aggs.append(F.mode(v, True).alias(c))
     for c in mean_filled_columns(raw):
+        if wanted is not None and c not in wanted:
+            continue
         v = nan_to_null(c) if _is_floating(_dtype(raw, c)) else F.col(c)
         aggs.append(F.avg(v).alias(c))
     return aggs
 
 
-def compute_fill_values(raw: DataFrame) -> dict[str, object]:
+def compute_fill_values(raw: DataFrame, columns: Iterable[str] | None = None) -> dict[str, object]:
     """Modes of the code columns and means of the amount columns over all raw rows.
 
     NULL and NaN are ignored; ties go to the smallest value. A column with no
-    values maps to None. One scan, returning one row of scalars.
+    values maps to None. ``columns`` limits the work to those filled columns
+    (all by default). One scan, returning one row of scalars; no scan at all
+    when none of ``columns`` is filled.
     """
     require_columns(raw, MODE_FILLED_COLUMNS, "trips")
-    row = raw.agg(*_fill_aggregates(raw)).first()
+    aggs = _fill_aggregates(raw, columns)
+    if not aggs:
+        return {}
+    row = raw.agg(*aggs).first()
     return row.asDict() if row is not None else {}
 
 
@@ -208,20 +218,30 @@ def apply_fill_values(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     return df.withColumns(replacements) if replacements else df
 
 
-def clean_trips(raw: DataFrame, fills: Mapping[str, object] | None = None) -> DataFrame:
+def clean_trips(
+    raw: DataFrame,
+    fills: Mapping[str, object] | None = None,
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
     """Cleaned trips: valid rows, derived time columns, gaps filled.
 
     ``fills`` defaults to :func:`compute_fill_values` over ``raw``; pass the
     values explicitly to clean a subset with the statistics of a larger set.
-    Repeated rows stay repeated.
+    ``columns`` names the cleaned columns a caller will read: the result
+    holds only those, and fill values are computed only for the filled
+    columns among them, so a report that reads no filled column skips the
+    statistics scan entirely. Repeated rows stay repeated.
     """
     require_columns(raw, CLEANING_INPUT_COLUMNS, "trips")
-    if fills is None:
-        fills = compute_fill_values(raw)
     kept = [c for c in raw.columns if c not in DROPPED_COLUMNS]
     df = with_time_features(keep_valid(raw)).select(
         *kept, "duration_minutes", "pickup_hour", "pickup_day_of_week"
     )
+    if columns is not None:
+        df = df.select(*columns)
+    if fills is None:
+        filled = [c for c in df.columns if c in MODE_FILLED_COLUMNS or c in MEAN_FILLED_COLUMNS]
+        fills = compute_fill_values(raw, filled) if filled else {}
     return apply_fill_values(df, fills)
 
 

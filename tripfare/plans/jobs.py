@@ -30,7 +30,7 @@ from tripfare.plans.fare_model import (
     standard_rate_segment,
     train_fare_model as train_model,
 )
-from tripfare.schema import CLEANED_SCHEMA, DISTANCE, FARE
+from tripfare.schema import CLEANED_SCHEMA, DISTANCE, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
 from tripfare.session import run_dir
 from tripfare.sources.sinks import read_csv, write_and_read_table, write_csv
 from tripfare.sources.trips import (
@@ -55,12 +55,16 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_taxi_zones(spark, table_path(data_dir, "taxi_zones"))
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(_trips(spark, data_dir))
+def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Cleaned trips; with ``columns``, only those (and only their fill values are computed)."""
+    return cleaning.clean_trips(_trips(spark, data_dir), columns=columns or None)
+
+
+MODEL_INPUT = ("trip_id", DISTANCE, FARE, RATE_CODE)
 
 
 def _model(spark: SparkSession, data_dir: str, exact_fences: bool = True) -> FareModel:
-    return train_model(_cleaned(spark, data_dir), exact_fences=exact_fences)
+    return train_model(_cleaned(spark, data_dir, *MODEL_INPUT), exact_fences=exact_fences)
 
 
 # --- scan and inspect ----------------------------------------------------------
@@ -158,12 +162,12 @@ def out_of_span_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with negative, zero or over-a-day durations."""
-    return quality.duration_anomalies(_cleaned(spark, data_dir))
+    return quality.duration_anomalies(_cleaned(spark, data_dir, "trip_id", "duration_minutes"))
 
 
 def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips faster than 100 mph on average."""
-    return quality.speed_outliers(_cleaned(spark, data_dir))
+    return quality.speed_outliers(_cleaned(spark, data_dir, "trip_id", DISTANCE, "duration_minutes"))
 
 
 def amount_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,52 +184,65 @@ def unlisted_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and average fare per pickup hour."""
-    return demand.hourly_demand(_cleaned(spark, data_dir))
+    return demand.hourly_demand(_cleaned(spark, data_dir, "pickup_hour", FARE))
 
 
 def hourly_demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.hourly_demand_by_weekday(_cleaned(spark, data_dir))
+    return demand.hourly_demand_by_weekday(
+        _cleaned(spark, data_dir, "pickup_day_of_week", "pickup_hour", FARE, "duration_minutes")
+    )
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.daily_demand(_cleaned(spark, data_dir))
+    return demand.daily_demand(_cleaned(spark, data_dir, PICKUP, FARE, "total_amount", DISTANCE))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.monthly_summary(_cleaned(spark, data_dir))
+    return demand.monthly_summary(
+        _cleaned(spark, data_dir, PICKUP, "total_amount", FARE, "payment_type", "tip_amount", "duration_minutes")
+    )
 
 
 def rolling_7day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.rolling_demand(_cleaned(spark, data_dir), days=7)
+    return demand.rolling_demand(_cleaned(spark, data_dir, PICKUP), days=7)
 
 
 def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.zone_demand(_cleaned(spark, data_dir), _zones(spark, data_dir))
+    return demand.zone_demand(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE), _zones(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.top_routes(_cleaned(spark, data_dir), _zones(spark, data_dir))
+    return demand.top_routes(
+        _cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, "duration_minutes"), _zones(spark, data_dir)
+    )
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.borough_flows(_cleaned(spark, data_dir), _zones(spark, data_dir))
+    return demand.borough_flows(
+        _cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, DISTANCE), _zones(spark, data_dir)
+    )
 
 
 def top_pickup_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.top_pickup_zones_per_hour(_cleaned(spark, data_dir))
+    return demand.top_pickup_zones_per_hour(_cleaned(spark, data_dir, "pickup_hour", PICKUP_ZONE))
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.zone_hour_demand(_cleaned(spark, data_dir))
+    return demand.zone_hour_demand(_cleaned(spark, data_dir, PICKUP_ZONE, "pickup_hour", FARE))
 
 
 def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.airport_trip_summary(_cleaned(spark, data_dir), _zones(spark, data_dir))
+    return demand.airport_trip_summary(
+        _cleaned(
+            spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, DISTANCE, "duration_minutes", "airport_fee", RATE_CODE
+        ),
+        _zones(spark, data_dir),
+    )
 
 
 def fare_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = read_rate_codes(spark, table_path(data_dir, "rate_codes"))
-    return demand.fare_by_rate_code(_cleaned(spark, data_dir), rates)
+    return demand.fare_by_rate_code(_cleaned(spark, data_dir, RATE_CODE, FARE, DISTANCE), rates)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,62 +251,62 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.tip_rate_by_hour(_cleaned(spark, data_dir))
+    return demand.tip_rate_by_hour(_cleaned(spark, data_dir, "pickup_hour", "payment_type", "tip_amount", FARE))
 
 
 def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.fare_per_mile_by_zone(_cleaned(spark, data_dir))
+    return demand.fare_per_mile_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE, "duration_minutes"))
 
 
 def distance_fare_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.distance_fare_by_hour(_cleaned(spark, data_dir))
+    return demand.distance_fare_by_hour(_cleaned(spark, data_dir, "pickup_hour", FARE, DISTANCE))
 
 
 def fare_distribution_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.fare_distribution_by_zone(_cleaned(spark, data_dir))
+    return demand.fare_distribution_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE))
 
 
 def fare_quantiles_by_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.fare_quantiles_by_hour(_cleaned(spark, data_dir))
+    return demand.fare_quantiles_by_hour(_cleaned(spark, data_dir, "pickup_hour", FARE))
 
 
 def median_fare_by_zone_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.median_fare_by_zone(_cleaned(spark, data_dir))
+    return demand.median_fare_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE))
 
 
 def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.distinct_routes(_cleaned(spark, data_dir))
+    return demand.distinct_routes(_cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE))
 
 
 # --- chart tables -----------------------------------------------------------------
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin histogram of every cleaned fare."""
-    return equal_width_histogram(_cleaned(spark, data_dir), FARE, 50)
+    return equal_width_histogram(_cleaned(spark, data_dir, FARE), FARE, 50)
 
 
 def fare_histogram_0_100(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin histogram of cleaned fares from 0 to 100 dollars."""
-    return equal_width_histogram(_cleaned(spark, data_dir).where(stats.fare_in_chart_range()), FARE, 50)
+    return equal_width_histogram(_cleaned(spark, data_dir, FARE).where(stats.fare_in_chart_range()), FARE, 50)
 
 
 def fare_central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and mode of cleaned fares from 0 to 100 dollars."""
-    return stats.central_tendency(_cleaned(spark, data_dir).where(stats.fare_in_chart_range()))
+    return stats.central_tendency(_cleaned(spark, data_dir, FARE).where(stats.fare_in_chart_range()))
 
 
 def distance_fare_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.distance_fare_relation(_cleaned(spark, data_dir))
+    return stats.distance_fare_relation(_cleaned(spark, data_dir, FARE, DISTANCE))
 
 
 def distance_fare_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.distance_fare_band(_cleaned(spark, data_dir))
+    return stats.distance_fare_band(_cleaned(spark, data_dir, FARE, DISTANCE))
 
 
 def distance_fare_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% key-hashed sample of plausible trips as scatter points."""
-    plausible = _cleaned(spark, data_dir).where(stats.plausible_trip())
-    return key_sample(plausible, SAMPLE_FRACTION, SCATTER_SAMPLE_SEED).select("trip_id", DISTANCE, FARE)
+    plausible = _cleaned(spark, data_dir, "trip_id", DISTANCE, FARE).where(stats.plausible_trip())
+    return key_sample(plausible, SAMPLE_FRACTION, SCATTER_SAMPLE_SEED)
 
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,17 +316,19 @@ def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_histogram_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin histogram of the fares of a 10% sample, counts not scaled."""
-    return equal_width_histogram(sample_trips(spark, data_dir), FARE, 50)
+    sampled = key_sample(_cleaned(spark, data_dir, "trip_id", FARE), SAMPLE_FRACTION, FARE_SAMPLE_SEED)
+    return equal_width_histogram(sampled, FARE, 50)
 
 
 def fare_central_tendency_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and mode of 0-100 dollar fares in a 10% sample."""
-    return stats.central_tendency(sample_trips(spark, data_dir).where(stats.fare_in_chart_range()))
+    sampled = key_sample(_cleaned(spark, data_dir, "trip_id", FARE), SAMPLE_FRACTION, FARE_SAMPLE_SEED)
+    return stats.central_tendency(sampled.where(stats.fare_in_chart_range()))
 
 
 def distance_fare_trend_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """r over all plausible trips and the trend line over their 10% sample."""
-    plausible = _cleaned(spark, data_dir).where(stats.plausible_trip())
+    plausible = _cleaned(spark, data_dir, "trip_id", DISTANCE, FARE).where(stats.plausible_trip())
     return stats.trend_with_sample(plausible, in_key_sample(SAMPLE_FRACTION, SCATTER_SAMPLE_SEED))
 
 
@@ -317,13 +336,13 @@ def distance_fare_trend_sampled(spark: SparkSession, data_dir: str) -> DataFrame
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequential Tukey fences of fare then distance (sketched quartiles)."""
-    segment = standard_rate_segment(_cleaned(spark, data_dir))
+    segment = standard_rate_segment(_cleaned(spark, data_dir, *MODEL_INPUT))
     return fences_frame(segment, sequential_fences(segment))
 
 
 def outlier_fences_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequential Tukey fences with exact quartiles."""
-    segment = standard_rate_segment(_cleaned(spark, data_dir))
+    segment = standard_rate_segment(_cleaned(spark, data_dir, *MODEL_INPUT))
     return fences_frame(segment, sequential_fences(segment, exact=True))
 
 
@@ -408,7 +427,7 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every standard-rate cleaned trip scored by the model, written as a table."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _cleaned(spark, data_dir, *MODEL_INPUT)
     model = train_model(cleaned)
     segment = standard_rate_segment(cleaned).select("trip_id", DISTANCE, FARE)
     scored = model.predictions(segment).withColumn("residual", F.col(FARE) - F.col("prediction"))
