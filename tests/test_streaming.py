@@ -152,3 +152,19 @@ def test_upsert_equals_clean_of_deduped_and_is_idempotent(spark, arrivals, odd):
     table.merge(raw.limit(2000), version=10_000)  # records already applied
     after = rows_of(table.current(spark).collect())
     assert_same_rows(after, before)
+
+
+def test_uncommitted_merge_attempt_is_invisible_and_replay_is_clean(spark, arrivals, odd):
+    root, _ = arrivals
+    table = KeyedTripTable(tempfile.mkdtemp(prefix="keyed-", dir=root))
+    raw = read_trips(spark, table_path(odd, "trips"))
+    first = raw.limit(3000)
+    table.merge(first, version=0)
+    # a merge that died after writing its rows but before committing them
+    dead = f"{table.root}/data/version=1/attempt=adead/pickup_date=2022-01-01"
+    raw.limit(50).write.parquet(dead)
+    assert table.current(spark).count() == dedupe_trips(first).count()
+    table.merge(raw, version=1)  # the replayed merge
+    table.merge(raw, version=1)  # replayed again after it committed
+    got = rows_of(table.current(spark).collect())
+    assert_same_rows(got, rows_of(dedupe_trips(raw).collect()))
