@@ -1,14 +1,15 @@
 """Readers for the trip table and its lookup tables.
 
 Every reader checks the stored schema against the declared one before any
-data is read, then reads by the declared schema so that Parquet column
-pruning and filter pushdown apply to the declared columns only.
+data is read, then reads the declared columns only, so Parquet column
+pruning and filter pushdown apply to them.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripfare.schema import (
@@ -23,9 +24,9 @@ class SchemaMismatchError(ValueError):
     """Raised when a stored table lacks a declared column or types it differently."""
 
 
-def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return spark.read.parquet(path).schema
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"input path does not exist: {path}") from exc
@@ -56,9 +57,15 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str = "tabl
 def read_declared(
     spark: SparkSession, path: str, declared: T.StructType, what: str
 ) -> DataFrame:
-    """Read Parquet at ``path`` by ``declared`` after checking the stored schema."""
-    check_schema(_stored_schema(spark, path), declared, what)
-    return spark.read.schema(declared).parquet(path)
+    """Read Parquet at ``path`` as ``declared`` after checking the stored schema.
+
+    The files are listed once: the stored schema is checked, then the
+    declared columns are selected in declared order, so extra stored columns
+    are never read.
+    """
+    stored = _read_stored(spark, path)
+    check_schema(stored.schema, declared, what)
+    return stored.select(*[F.col(f"`{f.name}`") for f in declared.fields])
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
