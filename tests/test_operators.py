@@ -186,3 +186,11 @@ def test_verdict_boundaries_and_missing_values(spark):
     df = spark.createDataFrame([(0.7,), (0.5,), (0.49,), (float("nan"),), (None,)], "r2 double")
     got = [r[0] for r in df.select(fit_verdict("r2")).collect()]
     assert got == ["good", "acceptable", "poor", "poor", "poor"]
+
+
+def test_command_line_lists_the_jobs(capsys):
+    from tripfare.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "hourly_demand" in listed and "incremental_clean_trips" in listed
