@@ -273,6 +273,34 @@ def tip_rate_by_hour(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def tip_rate_by_zone(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
+    """Card trips, tip as a share of fare and share of zero tips per pickup zone, with its name."""
+    card = cleaned.where(F.col("payment_type") == F.lit(CARD_PAYMENT))
+    per_zone = card.groupBy(PICKUP_ZONE).agg(
+        _count().alias("card_trips"),
+        safe_ratio(F.sum("tip_amount"), F.sum(FARE)).alias("tip_rate"),
+        (F.count_if(F.col("tip_amount") == 0) / F.count(F.lit(1))).alias("zero_tip_share"),
+    )
+    names = broadcast_if_small(zones.select(F.col("LocationID").alias(PICKUP_ZONE), "Borough", "Zone"))
+    return per_zone.join(names, PICKUP_ZONE, "left").select(
+        PICKUP_ZONE, "Borough", "Zone", "card_trips", "tip_rate", "zero_tip_share"
+    )
+
+
+def fare_per_minute_by_hour(cleaned: DataFrame) -> DataFrame:
+    """Fare per minute of plausible, positive-duration trips per pickup hour.
+
+    The time side of the meter, next to fare per mile: how much a minute in
+    the cab costs at each hour of the day.
+    """
+    rows = cleaned.where(plausible_trip() & positive("duration_minutes"))
+    return rows.groupBy("pickup_hour").agg(
+        _count().alias("trip_count"),
+        safe_ratio(F.sum(FARE), F.sum("duration_minutes")).alias("fare_per_minute"),
+        F.avg("duration_minutes").alias("avg_duration_minutes"),
+    )
+
+
 def fare_per_mile_by_zone(cleaned: DataFrame) -> DataFrame:
     """Fare per mile and average speed of plausible, positive-duration trips per pickup zone."""
     rows = cleaned.where(plausible_trip() & positive("duration_minutes"))

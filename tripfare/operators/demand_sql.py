@@ -219,3 +219,18 @@ SELECT point, x AS trip_distance, a + b * x AS fit,
        a + b * x + 1.96 * s * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) AS upper
 FROM pts ORDER BY point
 """
+
+TIP_RATE_BY_ZONE_SQL = f"""{_CLEAN},
+z AS (SELECT PULocationID, count(*) AS card_trips,
+             CASE WHEN sum(fare_amount) = 0 THEN NULL ELSE sum(tip_amount) / sum(fare_amount) END AS tip_rate,
+             count(*) FILTER (WHERE tip_amount = 0) / count(*) AS zero_tip_share
+      FROM clean WHERE payment_type = 1 GROUP BY 1)
+SELECT z.PULocationID, tz.Borough, tz.Zone, z.card_trips, z.tip_rate, z.zero_tip_share
+FROM z LEFT JOIN taxi_zones tz ON tz.LocationID = z.PULocationID
+"""
+
+FARE_PER_MINUTE_BY_HOUR_SQL = f"""{_CLEAN}
+SELECT pickup_hour, count(*) AS trip_count, sum(fare_amount) / sum(duration_minutes) AS fare_per_minute,
+       avg(duration_minutes) AS avg_duration_minutes
+FROM clean WHERE {PLAUSIBLE_SQL} AND duration_minutes > 0 GROUP BY 1
+"""

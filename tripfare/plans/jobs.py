@@ -254,6 +254,17 @@ def tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.tip_rate_by_hour(_cleaned(spark, data_dir, "pickup_hour", "payment_type", "tip_amount", FARE))
 
 
+def tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card tip rate and share of zero tips per pickup zone."""
+    cleaned = _cleaned(spark, data_dir, PICKUP_ZONE, "payment_type", "tip_amount", FARE)
+    return demand.tip_rate_by_zone(cleaned, _zones(spark, data_dir))
+
+
+def fare_per_minute_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per minute of plausible trips per pickup hour."""
+    return demand.fare_per_minute_by_hour(_cleaned(spark, data_dir, "pickup_hour", FARE, DISTANCE, "duration_minutes"))
+
+
 def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.fare_per_mile_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE, "duration_minutes"))
 
