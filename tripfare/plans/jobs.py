@@ -188,50 +188,60 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, average fare and duration per weekday and pickup hour."""
     return demand.hourly_demand_by_weekday(
         _cleaned(spark, data_dir, "pickup_day_of_week", "pickup_hour", FARE, "duration_minutes")
     )
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fare takings, total takings and average distance per pickup date."""
     return demand.daily_demand(_cleaned(spark, data_dir, PICKUP, FARE, "total_amount", DISTANCE))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, takings, average fare, card tip share and duration per pickup month."""
     return demand.monthly_summary(
         _cleaned(spark, data_dir, PICKUP, "total_amount", FARE, "payment_type", "tip_amount", "duration_minutes")
     )
 
 
 def rolling_7day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips with the trailing seven-day total and average."""
     return demand.rolling_demand(_cleaned(spark, data_dir, PICKUP), days=7)
 
 
 def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, share, average fare and distance per pickup zone, with its name."""
     return demand.zone_demand(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE), _zones(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest pickup-dropoff zone pairs."""
     return demand.top_routes(
         _cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, "duration_minutes"), _zones(spark, data_dir)
     )
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, average fare and distance between pickup and dropoff boroughs."""
     return demand.borough_flows(
         _cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, DISTANCE), _zones(spark, data_dir)
     )
 
 
 def top_pickup_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest pickup zones in each hour."""
     return demand.top_pickup_zones_per_hour(_cleaned(spark, data_dir, "pickup_hour", PICKUP_ZONE))
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and average fare per pickup zone and hour, for a heat map."""
     return demand.zone_hour_demand(_cleaned(spark, data_dir, PICKUP_ZONE, "pickup_hour", FARE))
 
 
 def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and fees of trips from and to airport zones."""
     return demand.airport_trip_summary(
         _cleaned(
             spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE, FARE, DISTANCE, "duration_minutes", "airport_fee", RATE_CODE
@@ -241,16 +251,19 @@ def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fare statistics and distance per rate code, with its description."""
     rates = read_rate_codes(spark, table_path(data_dir, "rate_codes"))
     return demand.fare_by_rate_code(_cleaned(spark, data_dir, RATE_CODE, FARE, DISTANCE), rates)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips, takings and card tip rate per payment type, over raw records."""
     payments = read_payment_types(spark, table_path(data_dir, "payment_types"))
     return demand.payment_mix(_trips(spark, data_dir), payments)
 
 
 def tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card tip rate and share of zero tips per pickup hour."""
     return demand.tip_rate_by_hour(_cleaned(spark, data_dir, "pickup_hour", "payment_type", "tip_amount", FARE))
 
 
@@ -266,26 +279,32 @@ def fare_per_minute_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per mile and average speed of plausible trips per pickup zone."""
     return demand.fare_per_mile_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE, "duration_minutes"))
 
 
 def distance_fare_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and least-squares line of fare on distance per pickup hour."""
     return demand.distance_fare_by_hour(_cleaned(spark, data_dir, "pickup_hour", FARE, DISTANCE))
 
 
 def fare_distribution_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact fare quartiles and mean per pickup zone."""
     return demand.fare_distribution_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE))
 
 
 def fare_quantiles_by_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched fare quartiles and 90th percentile per pickup hour."""
     return demand.fare_quantiles_by_hour(_cleaned(spark, data_dir, "pickup_hour", FARE))
 
 
 def median_fare_by_zone_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched median fare per pickup zone."""
     return demand.median_fare_by_zone(_cleaned(spark, data_dir, PICKUP_ZONE, FARE))
 
 
 def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched distinct dropoff zones per pickup zone, and all distinct routes."""
     return demand.distinct_routes(_cleaned(spark, data_dir, PICKUP_ZONE, DROPOFF_ZONE))
 
 
@@ -307,10 +326,12 @@ def fare_central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_fare_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and least-squares line of fare on distance over plausible trips."""
     return stats.distance_fare_relation(_cleaned(spark, data_dir, FARE, DISTANCE))
 
 
 def distance_fare_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% confidence band of the fare-on-distance line at 100 distances."""
     return stats.distance_fare_band(_cleaned(spark, data_dir, FARE, DISTANCE))
 
 
@@ -455,12 +476,15 @@ def export_predictions_csv(spark: SparkSession, data_dir: str, limit: int | None
 
 
 def prediction_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least and greatest actual or predicted held-out fare."""
     return diagnostics.prediction_extent(_model(spark, data_dir).predictions())
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-bin histogram of held-out residuals."""
     return diagnostics.residual_histogram(_model(spark, data_dir).predictions())
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of held-out residuals on 200 points."""
     return diagnostics.residual_density(_model(spark, data_dir).predictions())
