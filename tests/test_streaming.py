@@ -168,3 +168,23 @@ def test_uncommitted_merge_attempt_is_invisible_and_replay_is_clean(spark, arriv
     table.merge(raw, version=1)  # replayed again after it committed
     got = rows_of(table.current(spark).collect())
     assert_same_rows(got, rows_of(dedupe_trips(raw).collect()))
+
+
+def test_compaction_keeps_the_rows_and_replaces_old_versions(spark, arrivals, odd):
+    root, _ = arrivals
+    table = KeyedTripTable(tempfile.mkdtemp(prefix="compact-", dir=root))
+    raw = read_trips(spark, table_path(odd, "trips"))
+    for version, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        table.merge(part, version)
+    before = rows_of(table.current(spark).collect())
+    table.compact(spark, compaction=0)
+    table.compact(spark, compaction=0)  # a replay does nothing
+    after = rows_of(table.current(spark).collect())
+    assert_same_rows(after, before)
+    assert_same_rows(after, rows_of(dedupe_trips(raw).collect()))
+    table.merge(raw, version=3)  # records already stored: nothing new
+    assert_same_rows(rows_of(table.current(spark).collect()), before)
+    # records arriving after the compaction are still read
+    newcomer = raw.limit(1).withColumn("trip_id", F.lit(-1).cast("bigint"))
+    table.merge(newcomer, version=4)
+    assert table.current(spark).count() == len(before) + 1
