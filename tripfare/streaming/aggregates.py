@@ -67,9 +67,17 @@ def _start_complete(result: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest committed snapshot, read from its own folder only.
+
+    Snapshots accumulate one per micro-batch; the commit list (one row per
+    batch) names the newest, so a read never lists the older ones.
+    """
     sink = _snapshot_sink(table_dir)
-    last = sink.commits(spark).agg(F.max("batch_id").alias("batch_id"))
-    return sink.read(spark, "snapshot", schema).join(last, "batch_id", "left_semi").select(*schema.fieldNames())
+    last = sink.commits(spark).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    if not last:
+        return spark.createDataFrame([], schema)
+    batch_id, attempt = last[0]["batch_id"], last[0]["attempt"]
+    return spark.read.schema(schema).parquet(f"{sink.root}/snapshot/batch_id={batch_id}/attempt={attempt}")
 
 
 def hourly_demand_updates(stream: DataFrame) -> DataFrame:
