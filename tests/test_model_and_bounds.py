@@ -211,3 +211,10 @@ def test_evaluation_report_is_consistent_with_training(spark, sf0001):
     assert report.verdict == ("good" if report.r2 >= 0.7 else "acceptable" if report.r2 >= 0.5 else "poor")
     assert summary.segment_rows >= summary.trimmed_rows == summary.train_rows + summary.test_rows
 
+
+
+def test_job_parameters_change_the_result(spark, sf0001):
+    assert jobs.sample_trips(spark, sf0001, fraction=0.5).count() > jobs.sample_trips(spark, sf0001).count()
+    assert jobs.speed_outliers(spark, sf0001, max_mph=20).count() >= jobs.speed_outliers(spark, sf0001).count()
+    wide = jobs.out_of_span_trips(spark, sf0001, "2000-01-01 00:00:00", "2030-01-01 00:00:00")
+    assert wide.count() == 0

@@ -155,9 +155,14 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_report(_trips(spark, data_dir))
 
 
-def out_of_span_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records picked up outside the data set's time span."""
-    return quality.out_of_span_trips(_trips(spark, data_dir))
+def out_of_span_trips(
+    spark: SparkSession,
+    data_dir: str,
+    span_start: str = quality.SPAN_START,
+    span_end: str = quality.SPAN_END,
+) -> DataFrame:
+    """Records picked up outside the data set's time span (wall clock, end exclusive)."""
+    return quality.out_of_span_trips(_trips(spark, data_dir), span_start, span_end)
 
 
 def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +170,9 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duration_anomalies(_cleaned(spark, data_dir, "trip_id", "duration_minutes"))
 
 
-def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips faster than 100 mph on average."""
-    return quality.speed_outliers(_cleaned(spark, data_dir, "trip_id", DISTANCE, "duration_minutes"))
+def speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = quality.MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Cleaned trips faster than ``max_mph`` (100 by default) on average."""
+    return quality.speed_outliers(_cleaned(spark, data_dir, "trip_id", DISTANCE, "duration_minutes"), max_mph)
 
 
 def amount_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +346,9 @@ def distance_fare_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_sample(plausible, SAMPLE_FRACTION, SCATTER_SAMPLE_SEED)
 
 
-def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible 10% sample of cleaned trips."""
-    return key_sample(_cleaned(spark, data_dir), SAMPLE_FRACTION, FARE_SAMPLE_SEED)
+def sample_trips(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """A reproducible sample of cleaned trips (10% by default), chosen by trip id."""
+    return key_sample(_cleaned(spark, data_dir), fraction, FARE_SAMPLE_SEED)
 
 
 def fare_histogram_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
