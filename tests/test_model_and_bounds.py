@@ -218,3 +218,17 @@ def test_job_parameters_change_the_result(spark, sf0001):
     assert jobs.speed_outliers(spark, sf0001, max_mph=20).count() >= jobs.speed_outliers(spark, sf0001).count()
     wide = jobs.out_of_span_trips(spark, sf0001, "2000-01-01 00:00:00", "2030-01-01 00:00:00")
     assert wide.count() == 0
+
+
+def test_refresh_writes_the_same_tables_as_the_jobs(spark, sf0001, tmp_path):
+    from tripfare.plans.refresh import refresh_reports
+
+    out = str(tmp_path / "reports")
+    summary = {r.table: r.rows for r in refresh_reports(spark, sf0001, out).collect()}
+    assert summary["hourly_demand"] == jobs.hourly_demand(spark, sf0001).count()
+    assert summary["fare_histogram"] == 50
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/zone_demand").collect())
+    want = sorted(tuple(r) for r in jobs.zone_demand(spark, sf0001).collect())
+    assert got == want
+    metrics = spark.read.parquet(f"{out}/regression_metrics").first()
+    assert metrics.rmse == pytest.approx(jobs.regression_metrics(spark, sf0001).first().rmse)

@@ -493,3 +493,14 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of held-out residuals on 200 points."""
     return diagnostics.residual_density(_model(spark, data_dir).predictions())
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean once into a written table, then write every report table and the model outputs.
+
+    Returns one row per written table with its row count; the tables sit in a
+    fresh folder below the shared folder.
+    """
+    from tripfare.plans.refresh import refresh_reports as refresh
+
+    return refresh(spark, data_dir, run_dir(spark, "reports"))
