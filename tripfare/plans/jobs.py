@@ -30,6 +30,7 @@ from tripfare.plans.fare_model import (
     standard_rate_segment,
     train_fare_model as train_model,
 )
+from tripfare.plans.refresh import refresh_reports as refresh_all
 from tripfare.schema import CLEANED_SCHEMA, DISTANCE, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
 from tripfare.session import run_dir
 from tripfare.sources.sinks import read_csv, write_and_read_table, write_csv
@@ -501,6 +502,4 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per written table with its row count; the tables sit in a
     fresh folder below the shared folder.
     """
-    from tripfare.plans.refresh import refresh_reports as refresh
-
-    return refresh(spark, data_dir, run_dir(spark, "reports"))
+    return refresh_all(spark, data_dir, run_dir(spark, "reports"))
