@@ -195,6 +195,7 @@ def test_missing_path_names_it(spark, tmp_path):
 def test_missing_or_mistyped_column_is_named(spark, sf0001, tmp_path):
     raw = spark.read.parquet(table_path(sf0001, "trips"))
     bad = str(tmp_path / "bad")
+    # made up for the test: a trips table with one column missing and one mistyped
     raw.drop("fare_amount").withColumn("RatecodeID", F.col("RatecodeID").cast("string")).write.parquet(bad)
     with pytest.raises(SchemaMismatchError) as err:
         read_trips(spark, bad)

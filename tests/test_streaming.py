@@ -160,7 +160,7 @@ def test_uncommitted_merge_attempt_is_invisible_and_replay_is_clean(spark, arriv
     raw = read_trips(spark, table_path(odd, "trips"))
     first = raw.limit(3000)
     table.merge(first, version=0)
-    # a merge that died after writing its rows but before committing them
+    # made up for the test: a merge that died after writing its rows but before committing them
     dead = f"{table.root}/data/version=1/attempt=adead/pickup_date=2022-01-01"
     raw.limit(50).write.parquet(dead)
     assert table.current(spark).count() == dedupe_trips(first).count()
@@ -184,7 +184,7 @@ def test_compaction_keeps_the_rows_and_replaces_old_versions(spark, arrivals, od
     assert_same_rows(after, rows_of(dedupe_trips(raw).collect()))
     table.merge(raw, version=3)  # records already stored: nothing new
     assert_same_rows(rows_of(table.current(spark).collect()), before)
-    # records arriving after the compaction are still read
+    # records arriving after the compaction are still read; this one is made up for the test
     newcomer = raw.limit(1).withColumn("trip_id", F.lit(-1).cast("bigint"))
     table.merge(newcomer, version=4)
     assert table.current(spark).count() == len(before) + 1
