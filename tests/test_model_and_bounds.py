@@ -233,3 +233,11 @@ def test_refresh_writes_the_same_tables_as_the_jobs(spark, sf0001, tmp_path):
     assert got == want
     metrics = spark.read.parquet(f"{out}/regression_metrics").first()
     assert metrics.rmse == pytest.approx(jobs.regression_metrics(spark, sf0001).first().rmse)
+
+
+def test_mllib_cross_validation_agrees_with_the_moment_scores(spark, sf0001):
+    small = train_fare_model(clean_trips(read_trips(spark, table_path(sf0001, "trips"))))
+    cv = reg.cross_validate_with_mllib(small.train)
+    assert cv.avgMetrics == pytest.approx([s.mean_rmse for s in small.scores], rel=1e-6)
+    assert cv.bestModel.coefficients[0] == pytest.approx(small.coefficient, rel=1e-6)
+    assert cv.bestModel.intercept == pytest.approx(small.intercept, rel=1e-6)

@@ -10,8 +10,9 @@ from a handful of numbers instead of 54 fits over the data:
 * the mean squared error of any line on a fold follows from that fold's
   moments: ``var_y − 2·b·cov + b²·var_x + (ȳ − a − b·x̄)²``.
 
-``fit_with_mllib`` runs MLlib's ``LinearRegression`` for any number of
-features, and serves to confirm the closed form.
+``fit_with_mllib`` and ``cross_validate_with_mllib`` run MLlib's
+``LinearRegression`` and ``CrossValidator`` (on the same hashed folds) for
+any number of features; on one feature they agree with the closed form.
 """
 
 from __future__ import annotations
@@ -220,3 +221,45 @@ def fit_with_mllib(
         maxIter=max_iter,
     )
     return lr.fit(assembled.select("features", label))
+
+
+def cross_validate_with_mllib(
+    train: DataFrame,
+    features: list[str] | tuple[str, ...] = (DISTANCE,),
+    label: str = FARE,
+    fold_col: str = "fold",
+    grid: list[tuple[float, float, int]] | None = None,
+    parallelism: int = 4,
+):
+    """k-fold cross-validation with MLlib, for any number of features.
+
+    Uses the given fold column (so folds are the key-hashed ones, not a
+    seeded shuffle), ``ParamGridBuilder`` over regParam × elasticNetParam ×
+    maxIter in the grid's order, and fits candidates ``parallelism`` at a
+    time. Returns the fitted ``CrossValidatorModel``; its ``avgMetrics`` are
+    the mean fold RMSEs in grid order and ``bestModel`` is refitted on all
+    training rows.
+    """
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    grid = grid if grid is not None else parameter_grid()
+    lr = LinearRegression(featuresCol="features", labelCol=label)
+    maps = []
+    for lam, alpha, iters in grid:
+        maps += (
+            ParamGridBuilder()
+            .baseOn({lr.regParam: lam, lr.elasticNetParam: alpha, lr.maxIter: iters})
+            .build()
+        )
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
+    cv = CrossValidator(
+        estimator=lr,
+        estimatorParamMaps=maps,
+        evaluator=RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse"),
+        foldCol=fold_col,
+        parallelism=parallelism,
+    )
+    return cv.fit(assembled.select("features", label, fold_col))
