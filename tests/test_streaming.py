@@ -188,3 +188,28 @@ def test_compaction_keeps_the_rows_and_replaces_old_versions(spark, arrivals, od
     newcomer = raw.limit(1).withColumn("trip_id", F.lit(-1).cast("bigint"))
     table.merge(newcomer, version=4)
     assert table.current(spark).count() == len(before) + 1
+
+
+def test_compacted_logs_read_the_same_and_keep_taking_batches(spark, arrivals, ordered_arrivals, odd, sf001):
+    from tripfare.streaming.incremental import compact_incremental_clean
+
+    run = _run_in_two_halves(
+        spark, arrivals, lambda s, r: start_incremental_clean(s, f"{r}/table", f"{r}/cp")
+    )
+    before = rows_of(read_incremental_clean(spark, f"{run}/table").collect())
+    compact_incremental_clean(spark, f"{run}/table", compaction=0)
+    compact_incremental_clean(spark, f"{run}/table", compaction=0)  # a replay does nothing
+    assert_same_rows(rows_of(read_incremental_clean(spark, f"{run}/table").collect()), before)
+    # a later micro-batch after the compaction: copies of records already read
+    raw = read_trips(spark, table_path(odd, "trips"))
+    later = raw.limit(400)
+    incremental_clean_sink(f"{run}/table")(later, 1000)
+    want = clean_trips(raw.unionByName(later))
+    assert_same_rows(rows_of(read_incremental_clean(spark, f"{run}/table").collect()), rows_of(want.collect()))
+
+    zw = _run_in_two_halves(
+        spark, ordered_arrivals, lambda s, r: aggregates.start_zone_window_demand(s, f"{r}/zw", f"{r}/cp")
+    )
+    before = rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect())
+    aggregates.compact_zone_window_demand(spark, f"{zw}/zw", compaction=0)
+    assert_same_rows(rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect()), before)

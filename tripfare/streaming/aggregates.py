@@ -154,17 +154,30 @@ def start_zone_window_demand(
         zone_window_updates(stream, lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(CommittedBatchSink(table_dir, lambda batch: {"updates": batch}))
+        .foreachBatch(_zone_window_sink(table_dir))
     )
     return run_to_completion(writer, available_now)
 
 
-def read_zone_window_demand(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Latest committed value of every (zone, window)."""
-    updates = CommittedBatchSink(table_dir, lambda b: {}).read(spark, "updates", ZONE_WINDOW_SCHEMA)
+def _latest_per_window(updates: DataFrame) -> DataFrame:
     latest = Window.partitionBy(PICKUP_ZONE, "window_start").orderBy(F.col("batch_id").desc())
     return (
         updates.withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)
-        .select(*ZONE_WINDOW_SCHEMA.fieldNames())
+        .drop("_rank")
     )
+
+
+def _zone_window_sink(table_dir: str) -> CommittedBatchSink:
+    return CommittedBatchSink(table_dir, lambda batch: {"updates": batch})
+
+
+def read_zone_window_demand(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Latest committed value of every (zone, window)."""
+    updates = _zone_window_sink(table_dir).read(spark, "updates", ZONE_WINDOW_SCHEMA)
+    return _latest_per_window(updates).select(*ZONE_WINDOW_SCHEMA.fieldNames())
+
+
+def compact_zone_window_demand(spark: SparkSession, table_dir: str, compaction: int) -> None:
+    """Keep only the latest value of each window in one base."""
+    _zone_window_sink(table_dir).compact(spark, "updates", ZONE_WINDOW_SCHEMA, compaction, _latest_per_window)
