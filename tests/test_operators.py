@@ -206,3 +206,11 @@ def test_broadcast_only_below_the_row_limit(spark):
     plain = probe.join(broadcast_if_small(big, max_rows=100), probe.k == big.id)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_schema_tree_names_every_column(spark):
+    from tripfare.operators.quality import schema_tree
+
+    df = spark.createDataFrame([(1, 2.0)], "trip_id bigint, fare_amount double")
+    tree = schema_tree(df)
+    assert tree.startswith("root") and "trip_id: long" in tree and "fare_amount: double" in tree
