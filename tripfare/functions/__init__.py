@@ -1,0 +1 @@
+"""Column expressions: trip duration and time parts, truncation, key hashes, fit grades."""

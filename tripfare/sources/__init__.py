@@ -1,0 +1 @@
+"""Schema-checked readers of the trip tables and the Parquet and CSV writers."""
