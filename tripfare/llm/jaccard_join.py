@@ -21,15 +21,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripfare.llm.bits import bit_table, may_hold
 from tripfare.llm.components import connected_components
 from tripfare.llm.tables import stored
 from tripfare.llm.words import distinct_shingles, mix
 
 #: Sets of a candidate group that one task compares with as many others.
-BLOCK_SETS = 256
+BLOCK_SETS = 512
 
 _U = np.uint64
 
@@ -82,13 +85,15 @@ def _profiles(size: int, min_percent: int):
     return run
 
 
-def _sets(size: int):
-    """(key, group, blocks, text) batches to the set of each text, packed as bytes."""
+def _sets(size: int, wanted: Broadcast[np.ndarray]):
+    """(id, text) batches to the packed sets of the texts whose id can be ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([s.tobytes() for s in distinct_shingles(batch.column(3), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed], ["set_key", "candidates", "blocks", "shingles"])
+            batch = batch.filter(pc.is_valid(batch.column(0)))
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy())))
+            packed = pa.array([s.tobytes() for s in distinct_shingles(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "shingles"])
 
     return run
 
@@ -140,14 +145,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     groups = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     keepers = profiles.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("id"))
     wanted = stored(candidates.join(groups, "root").withColumnRenamed("node", "set_key").join(keepers, "set_key"), "similar-candidates")
-    texts = source.join(wanted, "id").select("set_key", "root", "blocks", "text")
-    sets = texts.mapInArrow(_sets(shingle_words), "set_key long, candidates long, blocks int, shingles binary")
+    ids = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "id"))
+    sets = source.mapInArrow(_sets(shingle_words, ids), "id long, shingles binary").join(wanted, "id")
 
     # Each pair of blocks of a group is one unit of work; a set goes to every unit that its block is part of.
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     units = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     units = units.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = units.groupBy("candidates", "low", "high").applyInPandas(_links(min_percent), "a long, b long")
+    links = units.groupBy("root", "low", "high").applyInPandas(_links(min_percent), "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "set_key").join(keepers, "set_key")
     least = linked.groupBy("root").agg(F.min("id").alias("component_id"))
