@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripfare.llm.bits import bit_table, may_hold
 from tripfare.llm.tables import stored
 from tripfare.llm.words import Words, block_words, mix, text_blocks
 
 #: Word positions that the seeds look at; each finds overlaps that the others can miss.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 5, 7, 8, 10))
-#: Bits of the table that tells training seeds which of them any benchmark seed can match.
-FILTER_BITS = 1 << 24
 
 _U = np.uint64
 _PLACES = mix(np.arange(1, 7, dtype=np.uint64)) | _U(1)
@@ -53,8 +52,7 @@ def _seed_rows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: list[str
         words, found, at = block_words(block), [], []
         for hashes, first in seeds(words):
             if wanted is not None:
-                slot = hashes % _U(FILTER_BITS)
-                hit = (wanted[slot >> _U(6)] >> (slot & _U(63))) & _U(1) == 1
+                hit = may_hold(wanted, hashes)
                 hashes, first = hashes[hit], first[hit]
             found.append(hashes)
             at.append(first)
@@ -120,12 +118,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     items = stored(items.mapInArrow(_item_seeds, f"item_id long, item_words array<long>, seeds {seed_type}"), "benchmark-seeds")
     item_seeds = items.select("item_id", F.explode("seeds").alias("seed")).select("item_id", "seed.hash", F.col("seed.at").alias("item_at"))
 
-    # A bit per hash slot, at most FILTER_BITS / 64 rows whatever the size of the benchmark.
-    slot = F.pmod(F.col("hash"), F.lit(FILTER_BITS))
-    bits = item_seeds.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    table, wanted = bits.toArrow(), np.zeros(FILTER_BITS // 64, np.uint64)
-    wanted[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(item_seeds, "hash"))
 
     def text_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
