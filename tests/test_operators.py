@@ -196,18 +196,6 @@ def test_command_line_lists_the_jobs(capsys):
     assert "hourly_demand" in listed and "incremental_clean_trips" in listed
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    from tripfare.session import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    probe = spark.range(5).withColumnRenamed("id", "k")
-    hinted = probe.join(broadcast_if_small(small, max_rows=100), probe.k == small.id)
-    plain = probe.join(broadcast_if_small(big, max_rows=100), probe.k == big.id)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_schema_tree_names_every_column(spark):
     from tripfare.operators.quality import schema_tree
 

@@ -20,6 +20,7 @@ from tripfare.operators.demand import daily_demand, hourly_demand
 from tripfare.operators.quality import SPAN_END, SPAN_START, dedupe_trips
 from tripfare.sources.trips import read_trips, table_path
 from tripfare.streaming import aggregates
+from tripfare.streaming import jobs as stream_jobs
 from tripfare.streaming.dedupe import DEDUPED_COLUMNS, read_deduped, start_dedupe
 from tripfare.streaming.incremental import (
     incremental_clean_sink,
@@ -113,13 +114,13 @@ def test_hourly_and_daily_streams_equal_batch(spark, arrivals, odd):
     assert_same_rows(rows_of(got.collect()), rows_of(want.collect()))
 
 
-def test_zone_window_stream_equals_brute_force(spark, ordered_arrivals, sf001):
-    # the watermark bounds lateness, so this stream needs records in arrival order
+def test_zone_window_stream_loses_no_late_row(spark, arrivals, odd):
+    # the odd table is in no order: records are up to the whole span late
     run = _run_in_two_halves(
-        spark, ordered_arrivals, lambda s, r: aggregates.start_zone_window_demand(s, f"{r}/zw", f"{r}/cp")
+        spark, arrivals, lambda s, r: aggregates.start_zone_window_demand(s, f"{r}/zw", f"{r}/cp")
     )
     got = aggregates.read_zone_window_demand(spark, f"{run}/zw")
-    cleaned = clean_trips(read_trips(spark, table_path(sf001, "trips")))
+    cleaned = clean_trips(read_trips(spark, table_path(odd, "trips")))
     p = F.col("tpep_pickup_datetime")
     in_span = (p >= F.lit(SPAN_START).cast("timestamp_ntz")) & (p < F.lit(SPAN_END).cast("timestamp_ntz"))
     minute = F.minute(p) - F.minute(p) % 15
@@ -213,3 +214,29 @@ def test_compacted_logs_read_the_same_and_keep_taking_batches(spark, arrivals, o
     before = rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect())
     aggregates.compact_zone_window_demand(spark, f"{zw}/zw", compaction=0)
     assert_same_rows(rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect()), before)
+
+
+def test_a_crash_while_the_marker_is_written_loses_and_repeats_nothing(spark, odd):
+    root = tempfile.mkdtemp(prefix="tripfare-crash-")
+    raw = read_trips(spark, table_path(odd, "trips")).limit(300)
+    for marker in ("sink/_commits/batch_id=0", "keyed/_commits/version=0"):
+        os.makedirs(os.path.join(root, marker))  # what a crash leaves behind
+    sink, table = incremental_clean_sink(f"{root}/sink"), KeyedTripTable(f"{root}/keyed")
+    for _ in range(2):
+        sink(raw, 0)
+        table.merge(raw, 0)
+    assert read_incremental_clean(spark, f"{root}/sink").count() == clean_trips(raw).count()
+    assert table.current(spark).count() == dedupe_trips(raw).count()
+
+
+@pytest.mark.parametrize("job", ["hourly_demand_stream", "daily_totals_stream", "zone_window_demand_stream", "incremental_clean_trips", "upsert_cleaned_trips", "dedupe_trips_stream"])
+def test_jobs_read_a_folder_of_files_and_resume(spark, odd, job):
+    run = getattr(stream_jobs, job)
+    root = tempfile.mkdtemp(prefix="tripfare-folder-")
+    trips = pq.read_table(table_path(odd, "trips")).slice(0, 2000)
+    os.makedirs(f"{root}/trips.parquet")
+    pq.write_table(trips.slice(0, 1200), f"{root}/trips.parquet/part-0.parquet")
+    run(spark, root, state_dir=f"{root}/state")
+    pq.write_table(trips.slice(1200), f"{root}/trips.parquet/part-1.parquet")
+    resumed = run(spark, root, state_dir=f"{root}/state")
+    assert_same_rows(rows_of(resumed.collect()), rows_of(run(spark, root).collect()))

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tripfare.functions.columns import nan_to_null, positive
 from tripfare.schema import DISTANCE, DROPOFF_ZONE, PICKUP, PICKUP_ZONE
-from tripfare.session import broadcast_if_small
 
 # Data set time span: pickups from the start (inclusive) to the end (exclusive).
 SPAN_START = "2022-01-01 00:00:00"
@@ -185,9 +184,7 @@ def unlisted_zone_counts(raw: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("role", "zone_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    listed = broadcast_if_small(
-        zones.select(F.col("LocationID").alias("zone_id"), F.col("Borough"), F.lit(True).alias("listed"))
-    )
+    listed = zones.select(F.col("LocationID").alias("zone_id"), F.col("Borough"), F.lit(True).alias("listed"))
     tagged = per_zone.join(listed, "zone_id", "left").withColumn(
         "kind",
         F.when(F.col("zone_id").isNull(), F.lit("null"))

@@ -1,15 +1,10 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasts."""
+"""Where jobs may write."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
+from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -32,13 +27,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tripfare/{job}/{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Counting stops early: at most ``max_rows + 1`` rows are read. Above the
-    limit the frame is returned unmarked and Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -23,8 +23,9 @@ from tripfare.schema import FARE, PICKUP, PICKUP_ZONE
 from tripfare.streaming.sink import CommittedBatchSink
 from tripfare.streaming.source import run_to_completion
 
-# How late (in pickup time) a record may arrive and still update its window.
-DEFAULT_LATENESS = "35 days"
+# How late (in pickup time) a record may arrive and still update its window. Only
+# pickups inside the data set's span of 90 days count, so none can be later.
+DEFAULT_LATENESS = "90 days"
 WINDOW_LENGTH = "15 minutes"
 
 HOURLY_SCHEMA = T.StructType(

@@ -1,14 +1,15 @@
 """Runnable streaming jobs: each takes a session and a folder of Parquet tables.
 
 Each job streams ``trips`` from ``data_dir`` until it has read every record
-(an available-now trigger), keeping its checkpoint and output below a fresh
-folder of the session's shared folder, and returns the final table. Calling
-the underlying ``start_*`` functions again with the same folders resumes a
-stopped run.
+(an available-now trigger) and returns the final table. Checkpoint and output
+are kept in ``state_dir``; a later call with the same folder reads only files
+that are new. Without it, each call starts afresh in the shared folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfare.operators.cleaning import clean_trips
@@ -22,49 +23,50 @@ from tripfare.streaming.upsert import KeyedTripTable, start_upsert
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trip_stream(spark, data_dir, file_pattern="trips.parquet")
+    # A pattern, since a stream takes a folder of files by its path but not a single file.
+    return read_trip_stream(spark, f"{data_dir}/trips.parque[t]")
 
 
-def incremental_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_clean_trips(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Cleaned trips built batch by batch from streamed records, then written filled."""
-    root = run_dir(spark, "incremental_clean")
+    root = state_dir or run_dir(spark, "incremental_clean")
     start_incremental_clean(_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     cleaned = read_incremental_clean(spark, f"{root}/table")
-    return write_and_read_table(cleaned, f"{root}/cleaned", mode="overwrite")
+    return write_and_read_table(cleaned, f"{root}/cleaned/{uuid.uuid4().hex}")
 
 
-def upsert_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_cleaned_trips(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed records merged by trip id, then cleaned and written as a table."""
-    root = run_dir(spark, "upsert_trips")
+    root = state_dir or run_dir(spark, "upsert_trips")
     table = KeyedTripTable(f"{root}/keyed")
     start_upsert(_stream(spark, data_dir), table, f"{root}/checkpoint")
     cleaned = clean_trips(table.current(spark))
-    return write_and_read_table(cleaned, f"{root}/cleaned", mode="overwrite")
+    return write_and_read_table(cleaned, f"{root}/cleaned/{uuid.uuid4().hex}")
 
 
-def hourly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running trips and average fare per pickup hour."""
-    root = run_dir(spark, "hourly_demand_stream")
+    root = state_dir or run_dir(spark, "hourly_demand_stream")
     aggregates.start_hourly_demand(_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return aggregates.read_hourly_demand(spark, f"{root}/table")
 
 
-def daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_totals_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running trips and fare total per pickup date."""
-    root = run_dir(spark, "daily_totals_stream")
+    root = state_dir or run_dir(spark, "daily_totals_stream")
     aggregates.start_daily_totals(_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return aggregates.read_daily_totals(spark, f"{root}/table")
 
 
-def zone_window_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_window_demand_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Trips and average fare per pickup zone and 15-minute window."""
-    root = run_dir(spark, "zone_window_stream")
+    root = state_dir or run_dir(spark, "zone_window_stream")
     aggregates.start_zone_window_demand(_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return aggregates.read_zone_window_demand(spark, f"{root}/table")
 
 
-def dedupe_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_trips_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each streamed trip id passed on once."""
-    root = run_dir(spark, "dedupe_stream")
+    root = state_dir or run_dir(spark, "dedupe_stream")
     start_dedupe(_stream(spark, data_dir), f"{root}/seen", f"{root}/checkpoint")
     return read_deduped(spark, f"{root}/seen")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripfare.session import broadcast_if_small
 
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())]
@@ -39,10 +38,10 @@ BASE_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a marker holds a row; a crash while it is written can leave an empty folder."""
     try:
-        spark.read.schema(COMMIT_SCHEMA).parquet(path).limit(1).collect()
-        return True
+        return not spark.read.schema(COMMIT_SCHEMA).parquet(path).isEmpty()
     except AnalysisException:
         return False
 
@@ -63,14 +62,14 @@ class CommittedBatchSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, self._commit_path(batch_id)):
+        if _is_committed(spark, self._commit_path(batch_id)):
             return
         attempt = "a" + uuid.uuid4().hex
         for name, df in self.outputs(batch).items():
             df.write.mode("errorifexists").parquet(
                 f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
             )
-        spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists").parquet(
+        spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(
             self._commit_path(batch_id)
         )
 
@@ -92,15 +91,14 @@ class CommittedBatchSink:
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """Rows of output ``name`` from committed attempts, with their ``batch_id``.
 
-        The commit list holds one row per micro-batch; it is broadcast to the
-        scan of the outputs when its size check passes. After a compaction,
+        The commit list holds one row per micro-batch. After a compaction,
         the newest base stands for every batch it covers.
         """
         full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
         base = self._latest_base(spark, name)
         try:
             rows = spark.read.schema(full).parquet(f"{self.root}/{name}")
-            committed = broadcast_if_small(self.commits(spark))
+            committed = self.commits(spark)
             rows = rows.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
         except AnalysisException:
             rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
@@ -139,5 +137,5 @@ class CommittedBatchSink:
             f"{self.root}/_base_rows/{name}/compaction={compaction}/attempt={attempt}"
         )
         spark.createDataFrame([(attempt, int(covers))], "attempt string, covers bigint").write.mode(
-            "errorifexists"
+            "append"
         ).parquet(f"{self.root}/_bases/{name}/compaction={compaction}")

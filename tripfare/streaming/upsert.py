@@ -33,7 +33,6 @@ from pyspark.sql import types as T
 
 from tripfare.operators.quality import dedupe_trips
 from tripfare.schema import PICKUP, TRIP_SCHEMA
-from tripfare.session import broadcast_if_small
 from tripfare.streaming.source import run_to_completion
 
 PARTITION = "pickup_date"
@@ -100,10 +99,9 @@ class KeyedTripTable:
             .agg(F.max_by(F.struct("compaction", "attempt", "covers"), "compaction").alias("b"))
             .select(PARTITION, "b.compaction", "b.attempt", "b.covers")
         )
-        latest = broadcast_if_small(latest)
         parts = []
         if appended is not None:
-            committed = broadcast_if_small(self._commits(spark))
+            committed = self._commits(spark)
             newer = (
                 appended.join(committed, ["version", "attempt"], "left_semi")
                 .join(latest.select(PARTITION, "covers"), appended[PARTITION].eqNullSafe(latest[PARTITION]), "left")
@@ -154,7 +152,7 @@ class KeyedTripTable:
             f"{self.root}/data/version={version}/attempt={attempt}"
         )
         marker = spark.createDataFrame([(attempt,)], "attempt string")
-        marker.write.mode("errorifexists").parquet(f"{self.root}/_commits/version={version}")
+        marker.write.mode("append").parquet(f"{self.root}/_commits/version={version}")
 
     def compact(self, spark: SparkSession, compaction: int) -> None:
         """Rewrite the current rows of every date as base number ``compaction``.
@@ -177,7 +175,7 @@ class KeyedTripTable:
         marker = spark.createDataFrame(
             [(attempt, d, int(covers)) for d in dates], "attempt string, pickup_date date, covers bigint"
         )
-        marker.write.mode("errorifexists").parquet(f"{self.root}/_bases/compaction={compaction}")
+        marker.write.mode("append").parquet(f"{self.root}/_bases/compaction={compaction}")
 
 
 def start_upsert(stream: DataFrame, table: KeyedTripTable, checkpoint_dir: str, available_now: bool = True):
