@@ -32,6 +32,7 @@ CASES = {
     "monthly_summary": (jobs.monthly_summary, demand_sql.MONTHLY_SUMMARY_SQL, False),
     "rolling_7day_demand": (jobs.rolling_7day_demand, demand_sql.ROLLING_7DAY_DEMAND_SQL, False),
     "zone_demand": (jobs.zone_demand, demand_sql.ZONE_DEMAND_SQL, False),
+    "surcharge_incidence": (jobs.surcharge_incidence, demand_sql.SURCHARGE_INCIDENCE_SQL, False),
     "top_routes": (jobs.top_routes, demand_sql.TOP_ROUTES_SQL, True),
     "borough_flows": (jobs.borough_flows, demand_sql.BOROUGH_FLOWS_SQL, False),
     "top_pickup_zones_per_hour": (jobs.top_pickup_zones_per_hour, demand_sql.TOP_PICKUP_ZONES_PER_HOUR_SQL, False),

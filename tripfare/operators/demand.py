@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfare.functions.columns import positive, safe_ratio
+from tripfare.operators.cleaning import valid_trip
 from tripfare.operators.stats import line_fit, plausible_trip
 from tripfare.schema import DISTANCE, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
-from tripfare.session import broadcast_if_small
 
 CARD_PAYMENT = 1
 FLAT_RATE_CODE = 2.0
@@ -104,9 +104,7 @@ def zone_demand(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = per_zone.withColumn(
         "share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy())
     )
-    names = broadcast_if_small(
-        zones.select(F.col("LocationID").alias(PICKUP_ZONE), "Borough", "Zone")
-    )
+    names = zones.select(F.col("LocationID").alias(PICKUP_ZONE), "Borough", "Zone")
     return per_zone.join(names, PICKUP_ZONE, "left").select(
         PICKUP_ZONE, "Borough", "Zone", "trip_count", "share", "avg_fare", "avg_distance"
     )
@@ -125,7 +123,7 @@ def top_routes(cleaned: DataFrame, zones: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col("trip_count").desc(), F.col(PICKUP_ZONE).asc(), F.col(DROPOFF_ZONE).asc()]
     top = pairs.orderBy(*order).limit(n)
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    names = broadcast_if_small(zones.select("LocationID", "Zone"))
+    names = zones.select("LocationID", "Zone")
     pu = names.select(F.col("LocationID").alias(PICKUP_ZONE), F.col("Zone").alias("pickup_zone"))
     do = names.select(F.col("LocationID").alias(DROPOFF_ZONE), F.col("Zone").alias("dropoff_zone"))
     return (
@@ -154,7 +152,7 @@ def borough_flows(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     pairs = cleaned.groupBy(PICKUP_ZONE, DROPOFF_ZONE).agg(
         _count().alias("n"), F.sum(FARE).alias("fare_sum"), F.sum(DISTANCE).alias("dist_sum")
     )
-    boroughs = broadcast_if_small(zones.select("LocationID", "Borough"))
+    boroughs = zones.select("LocationID", "Borough")
     pu = boroughs.select(F.col("LocationID").alias(PICKUP_ZONE), F.col("Borough").alias("pickup_borough"))
     do = boroughs.select(F.col("LocationID").alias(DROPOFF_ZONE), F.col("Borough").alias("dropoff_borough"))
     return (
@@ -197,12 +195,10 @@ def airport_trip_summary(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips from or to airport zones, per direction and airport.
 
     A trip starting at an airport counts as 'from_airport' there; otherwise a
-    trip ending at one counts as 'to_airport'. The airport list is a
-    size-checked broadcast, so trips are never shuffled for the lookup.
+    trip ending at one counts as 'to_airport'. The airport list is small enough
+    for Spark to broadcast, so trips are not shuffled for the lookup.
     """
-    airports = broadcast_if_small(
-        zones.where(F.col("service_zone").isin(*AIRPORT_SERVICE_ZONES)).select("LocationID")
-    )
+    airports = zones.where(F.col("service_zone").isin(*AIRPORT_SERVICE_ZONES)).select("LocationID")
     pu = airports.select(F.col("LocationID").alias("pu_airport"))
     do = airports.select(F.col("LocationID").alias("do_airport"))
     tagged = (
@@ -238,9 +234,7 @@ def fare_by_rate_code(cleaned: DataFrame, rate_codes: DataFrame) -> DataFrame:
         F.median(FARE).cast("double").alias("median_fare"),
         F.avg(DISTANCE).alias("avg_distance"),
     )
-    desc = broadcast_if_small(
-        rate_codes.select(F.col("RatecodeID").cast("double").alias(RATE_CODE), "rate_code_desc")
-    )
+    desc = rate_codes.select(F.col("RatecodeID").cast("double").alias(RATE_CODE), "rate_code_desc")
     return stats.join(desc, RATE_CODE, "left").select(
         RATE_CODE, "rate_code_desc", "trip_count", "avg_fare", "min_fare", "max_fare", "median_fare", "avg_distance"
     )
@@ -257,7 +251,7 @@ def payment_mix(raw: DataFrame, payment_types: DataFrame) -> DataFrame:
         ),
     )
     stats = stats.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy()))
-    desc = broadcast_if_small(payment_types.select("payment_type", "payment_desc"))
+    desc = payment_types.select("payment_type", "payment_desc")
     return stats.join(desc, "payment_type", "left").select(
         "payment_type", "payment_desc", "trip_count", "share", "total_amount_sum", "tip_rate"
     )
@@ -281,7 +275,7 @@ def tip_rate_by_zone(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
         safe_ratio(F.sum("tip_amount"), F.sum(FARE)).alias("tip_rate"),
         (F.count_if(F.col("tip_amount") == 0) / F.count(F.lit(1))).alias("zero_tip_share"),
     )
-    names = broadcast_if_small(zones.select(F.col("LocationID").alias(PICKUP_ZONE), "Borough", "Zone"))
+    names = zones.select(F.col("LocationID").alias(PICKUP_ZONE), "Borough", "Zone")
     return per_zone.join(names, PICKUP_ZONE, "left").select(
         PICKUP_ZONE, "Borough", "Zone", "card_trips", "tip_rate", "zero_tip_share"
     )
@@ -378,3 +372,17 @@ def distinct_routes(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     return cleaned.rollup(PICKUP_ZONE).agg(
         F.approx_count_distinct(pair, rsd).cast("bigint").alias("distinct_dropoffs")
     )
+
+
+def surcharge_incidence(raw: DataFrame) -> DataFrame:
+    """Share of valid trips charged the congestion surcharge and the airport fee, per pickup zone.
+
+    Takes raw records, since a filled-in mean is no charge. NULL and NaN
+    amounts are unknown and left out of the shares.
+    """
+    columns = [_count().alias("trip_count")]
+    for amount, name in (("congestion_surcharge", "congestion"), ("airport_fee", "airport_fee")):
+        known = F.count_if(F.col(amount).isNotNull() & ~F.isnan(amount))
+        charged = F.count_if((F.col(amount) > 0) & ~F.isnan(amount))
+        columns += [known.alias(f"{name}_known"), safe_ratio(charged, known).alias(f"{name}_share")]
+    return raw.where(valid_trip()).groupBy(PICKUP_ZONE).agg(*columns)

@@ -222,6 +222,11 @@ def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.zone_demand(_cleaned(spark, data_dir, PICKUP_ZONE, FARE, DISTANCE), _zones(spark, data_dir))
 
 
+def surcharge_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips charged the congestion surcharge and the airport fee, per pickup zone."""
+    return demand.surcharge_incidence(_trips(spark, data_dir))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest pickup-dropoff zone pairs."""
     return demand.top_routes(
