@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import frame
+from tripfare.llm.context_tree import count_texts, score_texts, train_context_tree
 from tripfare.llm.decontamination import benchmark_overlaps, drop_contaminated
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
 from tripfare.llm.jaccard_join import similar_groups
@@ -143,8 +144,6 @@ def test_empty_tables_give_empty_results(spark, operator):
 
 
 def test_base_score_and_context_tree(spark, odd_texts):
-    from tripfare.llm.context_tree import score_texts
-
     texts = odd_texts * 4
     rows = score_texts(frame(spark, texts), F.col("doc_id") % 5 != 0).collect()
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for t in texts]
@@ -160,9 +159,7 @@ def test_base_score_and_context_tree(spark, odd_texts):
 
 
 def test_byte_probabilities_sum_to_one(spark, odd_texts):
-    from tripfare.llm.context_tree import train_context_tree
-
-    model, *_ = train_context_tree(frame(spark, odd_texts))
+    model = train_context_tree(*count_texts(frame(spark, odd_texts)))
     for context in ("lo m", "\n\n\n\n", "zzzz", "the "):
         past = sum(ord(c) << 8 * (i + 1) for i, c in enumerate(reversed(context)))
         grams = np.arange(256, dtype=np.uint64) | np.uint64(past)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ from tripfare.llm.words import TextBlock, Words, block_words, text_blocks
 
 #: Context bytes; a gram (context and next byte) fits into one 64-bit integer.
 DEPTH = 5
-#: Most frequent tree nodes and words that are sent to every task. Rarer nodes
-#: leave the estimate to shorter contexts; rarer words are counted by a join.
-MODEL_NODES, COMMON_WORDS = 1 << 22, 1 << 20
+#: Most frequent tree nodes, grams and words that are sent to every task. Rarer
+#: nodes leave the estimate to shorter contexts, rarer grams are computed from
+#: the nodes where they occur, and rarer words are counted by a join.
+MODEL_NODES, COMMON_GRAMS, COMMON_WORDS = 1 << 21, 1 << 21, 1 << 20
 
 _U = np.uint64
 _END = 10
@@ -170,20 +172,37 @@ class ContextTree:
         return total
 
 
-def train_context_tree(docs: DataFrame) -> tuple[ContextTree, DataFrame, int, int]:
-    """The model of all texts of ``docs`` (text, ...), the counts of words not in it, and its numbers of tokens and distinct words."""
+def count_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, n) of all grams and of all words of the texts of ``docs`` (text, ...)."""
     counts = docs.select(F.col("text").cast("string")).mapInArrow(_counts, "kind int, key long, n long")
     counts = stored(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-counts")
-    words = counts.where(F.col("kind") == _WORD).select("key", "n")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = _tree(counts.where(F.col("kind") == _GRAM).select("key", "n"))
+    grams, words = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (_GRAM, _WORD))
+    return grams, words
+
+
+def train_context_tree(grams: DataFrame, words: DataFrame) -> ContextTree:
+    """The model of counted texts; see ``count_texts``."""
+    tree = _tree(grams)
     nodes = tree.where(F.col("n") >= _least_count(tree, MODEL_NODES)).select("node", "one", "stop").toArrow().sort_by("node")
-    common = _least_count(words, COMMON_WORDS)
-    head = words.where(F.col("n") >= common).toArrow()
+    head = words.toArrow()
     keys, n = head.column("key").to_numpy().view(np.uint64), head.column("n").to_numpy()
     order = np.argsort(keys)
-    model = ContextTree(*(nodes.column(c).to_numpy() for c in ("node", "one", "stop")), keys[order], n[order])
-    return model, words.where(F.col("n") < common), tokens, distinct
+    return ContextTree(*(nodes.column(c).to_numpy() for c in ("node", "one", "stop")), keys[order], n[order])
+
+
+def _common_grams(grams: DataFrame, model: Broadcast[ContextTree]) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent grams in ascending order and their log10 probabilities."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0)
+            log10 = model.value.gram_log10(keys.to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(log10.astype(np.float32))], ["key", "log10"])
+
+    table = grams.where(F.col("n") >= _least_count(grams, COMMON_GRAMS)).select("key").mapInArrow(run, "key long, log10 float").toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table.column("log10").to_numpy()[order]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -195,25 +214,32 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     bits_per_byte. Null and empty texts consist of the end alone. Without
     training rows every byte costs eight bits.
     """
-    model, rare_counts, train_tokens, distinct = train_context_tree(docs.where(training))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    gram_counts, word_counts = count_texts(docs.where(training))
+    train_tokens, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = _least_count(word_counts, COMMON_WORDS)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(train_context_tree(gram_counts, word_counts.where(F.col("n") >= least)))
+    shared_grams = context.broadcast(_common_grams(gram_counts, shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known, known_log10 = np.zeros(0, np.uint64), np.zeros(0)
+        model, (known, known_log10) = shared.value, shared_grams.value
+        other, other_log10 = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 words = block_words(block)
                 grams, offsets = byte_grams(block, words)
-                place = np.searchsorted(known, grams)
-                place[place == len(known)] = 0
-                new = np.unique(grams[known[place] != grams]) if len(known) else np.unique(grams)
+                place = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                found = known[place] == grams if len(known) else np.zeros(len(grams), bool)
+                log10 = np.zeros(len(grams))
+                log10[found] = known_log10[place[found]]
+                rest = grams[~found]
+                new = np.setdiff1d(rest, other)
                 if len(new):
-                    known, known_log10 = np.concatenate([known, new]), np.concatenate([known_log10, model.gram_log10(new)])
-                    order = np.argsort(known)
-                    known, known_log10 = known[order], known_log10[order]
-                    place = np.searchsorted(known, grams)
-                score = np.add.reduceat(known_log10[place], offsets[:-1])
+                    other, other_log10 = np.concatenate([other, new]), np.concatenate([other_log10, model.gram_log10(new)])
+                    order = np.argsort(other)
+                    other, other_log10 = other[order], other_log10[order]
+                log10[~found] = other_log10[np.searchsorted(other, rest)]
+                score = np.add.reduceat(log10, offsets[:-1])
 
                 texts = len(offsets) - 1
                 hashes = np.insert(words.hashes, words.offsets[1:], _END_WORD)
@@ -234,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     schema = "doc_id long, n_tokens long, common long, gain double, score double, n_bytes long, rare array<long>"
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scores = stored(source.mapInArrow(run, schema), "language-scores")
-    rare = scores.select("doc_id", F.explode("rare").alias("key")).join(rare_counts, "key")
+    rare = scores.select("doc_id", F.explode("rare").alias("key")).join(word_counts.where(F.col("n") < least), "key")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
     token_cost = math.log10(train_tokens + distinct + 1)
     return scores.join(rare, "doc_id", "left").select(
