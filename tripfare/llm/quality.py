@@ -56,18 +56,21 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, le
     Rows are scaled to unit length. Those shorter than ``length``, from short
     texts, are divided by it instead, so little evidence stays little.
     """
-    weights, duals = np.zeros(len(ratios) + 1), np.zeros(len(rows))
-    values = [np.append(ratios[r] / max(np.linalg.norm(ratios[r]), length), 1.0) for r in rows]
-    places = [np.append(r, len(ratios)) for r in rows]
+    weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
+    norms = np.array([np.linalg.norm(ratios[r]) for r in rows])
+    scales = 1 / np.maximum(norms, length)
+    squares = (norms * scales) ** 2 + 1
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            slope = labels[i] * (weights[places[i]] @ values[i]) - 1
-            dual = min(max(duals[i] - slope / (values[i] @ values[i]), 0.0), cost)
-            if dual != duals[i]:
-                weights[places[i]] += (dual - duals[i]) * labels[i] * values[i]
-                duals[i] = dual
-    return weights
+            values = ratios[rows[i]] * scales[i]
+            slope = labels[i] * (weights[rows[i]] @ values + bias) - 1
+            step = min(max(duals[i] - slope / squares[i], 0.0), cost) - duals[i]
+            if step:
+                weights[rows[i]] += step * labels[i] * values
+                bias += step * labels[i]
+                duals[i] += step
+    return np.append(weights, bias)
 
 
 @dataclass(frozen=True)
@@ -121,15 +124,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     featured.__annotations__ = {"column": pa.Array, "return": pa.Array}
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "_label", F.arrow_udf(featured, "binary")(F.col("text").cast("string")).alias("slots"))
     table = rows.toArrow().sort_by("_id")
-    slots = [np.frombuffer(x, np.uint32) for x in table.column("slots").to_pylist()]
+    slots = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("slots")]
     signs = np.array(table.column("_label").to_pylist(), dtype=float) * 2 - 1
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(SLOTS), np.zeros(SLOTS + 1), 1.0, 1.0, 0.0)
 
     def fitted(use: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        good, bad = (np.bincount(np.concatenate([np.zeros(0, np.uint32), *(slots[i] for i in np.flatnonzero(use & (signs == s)))]), minlength=SLOTS) + 1.0 for s in (1, -1))
-        ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-        chosen_rows = np.flatnonzero(use)
+        counts, chosen_rows = {1: np.ones(SLOTS), -1: np.ones(SLOTS)}, np.flatnonzero(use)
+        for i in chosen_rows:
+            counts[signs[i]][slots[i]] += 1
+        ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[-1] / counts[-1].sum())
         length = max(float(np.median([np.linalg.norm(ratios[slots[i]]) for i in chosen_rows])), 1e-12)
         return ratios, fit_hinge([slots[i] for i in chosen_rows], signs[chosen_rows], ratios, length), length
 
