@@ -37,7 +37,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the least id."""
     groups = similar_groups(docs)
-    copies = stored(groups.where("component_id != doc_id").select("doc_id"), "similar-copies")
+    copies = groups.where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -87,6 +87,6 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, keep_first: boo
 
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join(F.filter(split_lines("text"), kept), "\n"))
-    return docs.join(stored(bitmaps, "line-bitmaps"), F.col("doc_id") == F.col("_id"), "left").select(
+    return docs.join(bitmaps, F.col("doc_id") == F.col("_id"), "left").select(
         *columns, text.alias("text"), F.size(split_lines("text")).cast("long").alias("n_lines"), F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped")
     )
