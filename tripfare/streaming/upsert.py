@@ -73,7 +73,8 @@ class KeyedTripTable:
         try:
             return spark.read.schema(BASE_COMMIT_SCHEMA).parquet(f"{self.root}/_bases")
         except AnalysisException:
-            return spark.createDataFrame([], BASE_COMMIT_SCHEMA)
+            # A range of no rows, unlike an empty list, is known to be small when joins are planned.
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in BASE_COMMIT_SCHEMA])
 
     def _read_rows(self, spark: SparkSession, folder: str, tag: str) -> DataFrame | None:
         stored = T.StructType(
