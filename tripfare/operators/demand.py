@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripfare.functions.columns import positive, safe_ratio
 from tripfare.operators.cleaning import valid_trip
 from tripfare.operators.stats import line_fit, plausible_trip
-from tripfare.schema import DISTANCE, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
+from tripfare.schema import DISTANCE, DROPOFF, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
 
 CARD_PAYMENT = 1
 FLAT_RATE_CODE = 2.0
@@ -310,23 +310,31 @@ def distance_fare_by_hour(cleaned: DataFrame) -> DataFrame:
     return line_fit(cleaned.where(plausible_trip()), by=["pickup_hour"])
 
 
-def _percentile_disc(column: str, p: float) -> F.Column:
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{column}`)")
+def _fare_ranks(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup zone and fare, with ``rank``: the zone's share of trips at or below that fare.
 
+    Trips are counted per distinct fare before any ordering, so a zone that
+    holds a large share of all trips brings no more rows than it has fares.
+    """
+    zone = Window.partitionBy(PICKUP_ZONE)
+    counts = cleaned.groupBy(PICKUP_ZONE, FARE).agg(_count().alias("n"))
+    up_to = F.sum("n").over(zone.orderBy(FARE))
+    return counts.withColumn("rank", up_to / F.sum("n").over(zone))
 
-def fare_distribution_by_zone(cleaned: DataFrame) -> DataFrame:
-    """Exact fare quartiles and mean per pickup zone.
 
-    Each quartile is the smallest fare with at least that share of the zone's
-    fares at or below it. The per-zone buffers count distinct fares, merged
-    map-side, so a zone holding a large share of trips does not grow them.
-    """
-    return cleaned.groupBy(PICKUP_ZONE).agg(
-        _count().alias("trip_count"),
-        _percentile_disc(FARE, 0.25).cast("double").alias("q1"),
-        _percentile_disc(FARE, 0.5).cast("double").alias("median"),
-        _percentile_disc(FARE, 0.75).cast("double").alias("q3"),
-        F.avg(FARE).alias("avg_fare"),
+def _fare_at(p: float) -> F.Column:
+    """The smallest fare with at least the share ``p`` of the zone's fares at or below it."""
+    return F.min(F.when(F.col("rank") >= p, F.col(FARE))).cast("double")
+
+
+def fare_distribution_by_zone(cleaned: DataFrame) -> DataFrame:
+    """Exact fare quartiles and mean per pickup zone."""
+    return _fare_ranks(cleaned).groupBy(PICKUP_ZONE).agg(
+        F.sum("n").alias("trip_count"),
+        _fare_at(0.25).alias("q1"),
+        _fare_at(0.5).alias("median"),
+        _fare_at(0.75).alias("q3"),
+        (F.sum(F.col(FARE) * F.col("n")) / F.sum("n")).alias("avg_fare"),
     )
 
 
@@ -353,24 +361,70 @@ def fare_quantiles_by_hour(cleaned: DataFrame, accuracy: int = APPROX_ACCURACY)
     )
 
 
-def median_fare_by_zone(cleaned: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Exact trip count and sketched median fare per pickup zone."""
-    return cleaned.groupBy(PICKUP_ZONE).agg(
-        _count().alias("trip_count"),
-        F.percentile_approx(FARE, 0.5, accuracy).alias("median_fare"),
+def median_fare_by_zone(cleaned: DataFrame) -> DataFrame:
+    """Trip count and median fare per pickup zone.
+
+    The median is exact: fares repeat so often that counting them costs less than a sketch per zone.
+    """
+    return _fare_ranks(cleaned).groupBy(PICKUP_ZONE).agg(F.sum("n").alias("trip_count"), _fare_at(0.5).alias("median_fare"))
+
+
+def distinct_routes(cleaned: DataFrame) -> DataFrame:
+    """Distinct dropoff zones per pickup zone, plus all distinct routes (pickup NULL).
+
+    Trips shrink to their zone pairs first, so the rollup doubles only those. The counts are exact.
+    """
+    routes = cleaned.where(F.col(DROPOFF_ZONE).isNotNull()).select(PICKUP_ZONE, DROPOFF_ZONE).distinct()
+    return routes.rollup(PICKUP_ZONE).agg(_count().alias("distinct_dropoffs"))
+
+
+def _clock_hour(time: str) -> F.Column:
+    """The wall-clock hour that holds ``time``, whatever the session's time zone."""
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def zone_taxi_balance(cleaned: DataFrame) -> DataFrame:
+    """Departures, arrivals and their running difference per zone and clock hour; each trip id counts once.
+
+    A trip departs in the hour of its pickup and arrives in the hour of its
+    dropoff. The running sum sees one row per zone and hour, not per trip.
+    """
+    trips = cleaned.select(
+        "trip_id",
+        F.struct(F.col(PICKUP_ZONE).alias("LocationID"), _clock_hour(PICKUP).alias("hour_start"), F.lit(1).alias("leaves")).alias("start"),
+        F.struct(F.col(DROPOFF_ZONE).alias("LocationID"), _clock_hour(DROPOFF).alias("hour_start"), F.lit(0).alias("leaves")).alias("end"),
+    ).distinct()
+    hours = trips.select(F.inline(F.array("start", "end"))).groupBy("LocationID", "hour_start").agg(
+        F.sum("leaves").cast("bigint").alias("departures"), F.sum(1 - F.col("leaves")).cast("bigint").alias("arrivals")
     )
+    so_far = Window.partitionBy("LocationID").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.withColumn("net", F.col("arrivals") - F.col("departures")).withColumn("running_net", F.sum("net").over(so_far))
 
 
-def distinct_routes(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct dropoff zones per pickup zone, plus all distinct routes.
+def zone_demand_forecast(cleaned: DataFrame, first_day: str = "2022-03-25", weeks: int = 4) -> DataFrame:
+    """Forecast and actual trips per pickup zone for each of the 168 hours from ``first_day``.
 
-    One ``rollup`` pass: per pickup zone the distinct (pickup, dropoff) pairs
-    are the distinct dropoffs, and the grand-total row (pickup NULL) counts
-    all pairs. HyperLogLog++ sketches merge map-side.
+    The forecast is the mean over the ``weeks`` before of the zone's trips in
+    the same hour of the same weekday. Zones without a trip in those weeks are
+    left out; hours without trips count 0.
     """
-    pair = F.when(F.col(DROPOFF_ZONE).isNotNull(), F.struct(PICKUP_ZONE, DROPOFF_ZONE))
-    return cleaned.rollup(PICKUP_ZONE).agg(
-        F.approx_count_distinct(pair, rsd).cast("bigint").alias("distinct_dropoffs")
+    day = F.datediff(F.to_date(PICKUP), F.lit(first_day).cast("date"))
+    slot = F.pmod(day, F.lit(7)) * 24 + F.hour(PICKUP)
+    counts = (
+        cleaned.where(day.between(-7 * weeks, 6))
+        .groupBy(PICKUP_ZONE, slot.alias("slot"))
+        .agg(F.count_if(day < 0).alias("before"), F.count_if(day >= 0).alias("actual"))
+    )
+    zones = counts.groupBy(PICKUP_ZONE).agg(
+        F.sum("before").alias("known"), F.map_from_entries(F.collect_list(F.struct("slot", F.struct("before", "actual")))).alias("slots")
+    )
+    hours = zones.where("known > 0").select(PICKUP_ZONE, "slots", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
+    found = F.try_element_at("slots", F.col("slot"))
+    return hours.select(
+        PICKUP_ZONE,
+        (F.lit(first_day).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("slot"))).alias("hour_start"),
+        (F.coalesce(found["before"], F.lit(0)) / F.lit(weeks)).alias("forecast_trips"),
+        F.coalesce(found["actual"], F.lit(0)).cast("bigint").alias("actual_trips"),
     )
 
 

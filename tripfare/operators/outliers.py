@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfare.functions.columns import is_present
@@ -21,6 +21,8 @@ from tripfare.schema import DISTANCE, FARE
 TUKEY_K = 1.5
 # Rank error of the quartile sketch, as a fraction of the rows.
 QUARTILE_RELATIVE_ERROR = 0.01
+# Sketch accuracy of the brackets within which exact quartiles are counted.
+BRACKET_ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,22 +36,51 @@ class Fence:
     upper: float
 
 
+def _brackets(column: str) -> Column:
+    """Sketched values just below and above each quartile; the exact quartiles lie between them."""
+    slack = 2.0 / BRACKET_ACCURACY
+    ranks = [0.25 - slack, 0.25 + slack, 0.75 - slack, 0.75 + slack]
+    return F.percentile_approx(F.col(column).cast("double"), ranks, BRACKET_ACCURACY)
+
+
+def _moved_to_brackets(column: str, bounds: list[Column]) -> Column:
+    """``column`` with values outside the brackets moved to the nearest bound, or to minus infinity below the first.
+
+    That changes neither quartile, and the exact aggregate's buffers hold only
+    the distinct values inside the brackets.
+    """
+    low1, high1, low3, high3 = bounds
+    value = F.col(column).cast("double")
+    return (
+        F.when(value < low1, F.lit(float("-inf")))
+        .when(value <= high1, value)
+        .when(value < low3, high1)
+        .otherwise(F.least(value, high3))
+    )
+
+
+def _exact_quartiles(column: str) -> Column:
+    return F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{column}`)").cast("double") for p in (0.25, 0.75)])
+
+
 def quartiles(
     df: DataFrame, column: str, exact: bool = False, relative_error: float = QUARTILE_RELATIVE_ERROR
 ) -> tuple[int, float | None, float | None]:
-    """Row count and first and third quartiles of ``column``, in one pass.
+    """Row count and first and third quartiles of ``column``.
 
     Quartiles are actual values. Exact mode gives the smallest value with at
-    least 25% (75%) of the values at or below it; otherwise a Greenwald-Khanna
-    sketch with rank error at most ``relative_error`` times the row count.
+    least 25% (75%) of the values at or below it, in two passes: a fine sketch
+    brackets each quartile, then the values inside the brackets are counted.
+    Otherwise one pass builds a Greenwald-Khanna sketch with rank error at most
+    ``relative_error`` times the row count.
     """
     values = df.where(is_present(column))
     if exact:
-        q = [
-            F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{column}`)").cast("double")
-            for p in (0.25, 0.75)
-        ]
-        q = F.array(*q)
+        bounds = values.agg(_brackets(column)).first()[0]
+        if bounds is None:
+            return 0, None, None
+        values = values.select(_moved_to_brackets(column, [F.lit(b) for b in bounds]).alias(column))
+        q = _exact_quartiles(column)
     else:
         accuracy = max(1, int(round(1.0 / relative_error)))
         q = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], accuracy)
@@ -94,6 +125,17 @@ def sequential_fences(
     return fences
 
 
+def inside_group_fences(df: DataFrame, by: str, column: str, k: float = TUKEY_K) -> DataFrame:
+    """Rows inside the fence of their own group, from exact quartiles of ``column`` per ``by``."""
+    values = df.where(is_present(column))
+    brackets = values.groupBy(by).agg(_brackets(column).alias("_bounds"))
+    moved = _moved_to_brackets(column, [F.col("_bounds")[i] for i in range(4)])
+    found = values.join(brackets, by).select(by, moved.alias("_moved")).groupBy(by).agg(_exact_quartiles("_moved").alias("_q"))
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    margin = F.lit(k) * (q3 - q1)
+    return values.join(found, by).where(F.col(column).between(q1 - margin, q3 + margin)).drop("_q")
+
+
 def apply_fences(df: DataFrame, fences: list[Fence]) -> DataFrame:
     """Rows inside every fence, values unchanged."""
     for fence in fences:

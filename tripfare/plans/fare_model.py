@@ -10,9 +10,10 @@ The plan, over cleaned trips:
    refit the winner on all training rows;
 5. predict the held-out fares and report RMSE and R².
 
-Spark work: one quartile aggregate per fenced column, one aggregate of
-moments grouped by (side, fold), and one metrics aggregate over the test
-rows. Only fences, at most four moment rows and the metrics reach the
+Spark work: the segment's three columns are written once to the shared
+folder, and all later steps read that narrow table: two quartile aggregates
+per fenced column, one aggregate of moments grouped by (side, fold), and one
+metrics aggregate over the test rows. Only fences, at most four moment rows and the metrics reach the
 driver; the predictions stay a lazy DataFrame that any number of reports
 and sinks can consume.
 """
@@ -33,6 +34,8 @@ from tripfare.operators.outliers import (
 )
 from tripfare.operators.sampling import FOLDS, SPLIT_SEED, TRAIN_FRACTION, train_test_split
 from tripfare.schema import DISTANCE, FARE, RATE_CODE
+from tripfare.session import run_dir
+from tripfare.sources.sinks import write_and_read_table
 
 STANDARD_RATE = 1.0
 MODEL_COLUMNS = ("trip_id", DISTANCE, FARE)
@@ -58,6 +61,7 @@ class FareModel:
     best: reg.CandidateScore | None
     coefficient: float | None
     intercept: float | None
+    segment: DataFrame = field(repr=False)
     trimmed: DataFrame = field(repr=False)
     split: DataFrame = field(repr=False)
 
@@ -98,6 +102,7 @@ def train_fare_model(
     """
     grid = grid if grid is not None else reg.parameter_grid()
     segment = standard_rate_segment(cleaned, rate_code).select(*MODEL_COLUMNS)
+    segment = write_and_read_table(segment, run_dir(cleaned.sparkSession, "model_rows"))
     fences = sequential_fences(segment, exact=exact_fences, relative_error=relative_error)
     segment_rows = fences[0].rows_in if fences else 0
     trimmed = apply_fences(segment, fences) if fences else segment.limit(0)
@@ -132,6 +137,7 @@ def train_fare_model(
         best=best,
         coefficient=coef,
         intercept=intercept,
+        segment=segment,
         trimmed=trimmed,
         split=split,
     )

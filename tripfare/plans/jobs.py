@@ -9,6 +9,8 @@ and return the table as written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ from tripfare.plans.fare_model import (
     standard_rate_segment,
     train_fare_model as train_model,
 )
+from tripfare.plans import fare_model_variants as variants
 from tripfare.plans.refresh import refresh_reports as refresh_all
-from tripfare.schema import CLEANED_SCHEMA, DISTANCE, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
+from tripfare.schema import CLEANED_SCHEMA, DISTANCE, DROPOFF, DROPOFF_ZONE, FARE, PICKUP, PICKUP_ZONE, RATE_CODE
 from tripfare.session import run_dir
 from tripfare.sources.sinks import read_csv, write_and_read_table, write_csv
 from tripfare.sources.trips import (
+    read_keyless_trips,
     read_payment_types,
     read_rate_codes,
     read_taxi_zones,
@@ -143,6 +147,16 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, limit: int | None = C
     return read_csv(spark, out, CLEANED_SCHEMA)
 
 
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis that arrive in and leave each zone, hour by hour, with the running difference."""
+    return demand.zone_taxi_balance(_cleaned(spark, data_dir, "trip_id", PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's forecast and actual trips for every hour of a week."""
+    return demand.zone_demand_forecast(_cleaned(spark, data_dir, PICKUP, PICKUP_ZONE))
+
+
 # --- record checks ---------------------------------------------------------------
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,6 +515,24 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.residual_density(_model(spark, data_dir).predictions())
 
 
+def fare_model_several_features(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = (DISTANCE, "duration_minutes")
+) -> DataFrame:
+    """The fare model trained on a list of feature columns."""
+    return variants.fare_model_on_features(_cleaned(spark, data_dir, "trip_id", FARE, RATE_CODE, *features), features)
+
+
+def fare_model_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare-on-distance model of each rate code by itself."""
+    return variants.fare_model_by_rate_code(_cleaned(spark, data_dir, *MODEL_INPUT))
+
+
+def fare_model_keyless_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role and predicted fare of each standard-rate trip, without using record ids."""
+    raw = read_keyless_trips(spark, table_path(data_dir, "trips"))
+    return variants.role_and_prediction(cleaning.clean_trips(raw, columns=MODEL_INPUT))
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean once into a written table, then write every report table and the model outputs.
 

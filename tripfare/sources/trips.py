@@ -73,6 +73,17 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TRIP_SCHEMA, "trips")
 
 
+def read_keyless_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trip records of files without record ids; ``trip_id`` is a hash of the whole row.
+
+    Equal records share an id, wherever they stand, so samples and splits by
+    ``trip_id`` keep them together. A stored ``trip_id`` is not read.
+    """
+    declared = T.StructType([f for f in TRIP_SCHEMA.fields if f.name != "trip_id"])
+    rows = read_declared(spark, path, declared, "trips")
+    return rows.withColumn("trip_id", F.xxhash64(*rows.columns)).select(*TRIP_SCHEMA.names)
+
+
 def read_taxi_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TAXI_ZONE_SCHEMA, "taxi_zones")
 
