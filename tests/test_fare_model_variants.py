@@ -1,4 +1,4 @@
-"""Fare models on several features, per rate code and without record ids; zone balance and forecast."""
+"""Fare models on several features, per rate code and without record ids; zone reports and CSV exports."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from tripfare.operators.linear_model import VectorMoments, fit_elastic_net, mean
 from tripfare.operators.outliers import quartiles
 from tripfare.operators.regression import fit_with_mllib
 from tripfare.plans import jobs
+from tripfare.schema import CLEANED_SCHEMA
+from tripfare.sources.sinks import read_csv
 from tripfare.sources.trips import read_keyless_trips, table_path
 
 
@@ -98,3 +100,12 @@ def test_zone_medians_and_routes(spark):
     assert {tuple(r) for r in demand.median_fare_by_zone(trips).collect()} == {(1, 4, 4.0), (2, 1, 7.5)}
     assert {tuple(r) for r in demand.fare_distribution_by_zone(trips).collect()} == {(1, 4, 3.0, 4.0, 9.0, 6.25), (2, 1, 7.5, 7.5, 7.5, 7.5)}
     assert {tuple(r) for r in demand.distinct_routes(trips).collect()} == {(1, 2), (2, 1), (None, 3)}
+
+
+def test_exports_go_to_the_chosen_folder(spark, sf0001, tmp_path):
+    cleaned, predictions = str(tmp_path / "cleaned"), str(tmp_path / "predictions")
+    jobs.export_cleaned_csv(spark, sf0001, limit=7, path=cleaned)
+    assert read_csv(spark, cleaned, CLEANED_SCHEMA).count() == 7
+    expected = jobs.export_predictions_csv(spark, sf0001, path=predictions).select("fare_amount", "prediction").collect()
+    found = spark.read.csv(predictions, header=True, schema="fare_amount double, prediction double").collect()
+    assert sorted(found) == sorted(expected)

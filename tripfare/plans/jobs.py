@@ -140,10 +140,15 @@ def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_stage_counts(_trips(spark, data_dir))
 
 
-def export_cleaned_csv(spark: SparkSession, data_dir: str, limit: int | None = CLEANED_EXPORT_LIMIT) -> DataFrame:
-    """Cleaned trips written as CSV (at most ``limit`` rows) and read back."""
-    out = run_dir(spark, "cleaned_csv")
-    write_csv(_cleaned(spark, data_dir), out, limit=limit, mode="overwrite")
+def export_cleaned_csv(
+    spark: SparkSession, data_dir: str, limit: int | None = CLEANED_EXPORT_LIMIT, path: str | None = None
+) -> DataFrame:
+    """Cleaned trips written as CSV (at most ``limit`` rows) and read back.
+
+    ``path`` names the folder to write, which must not exist yet.
+    """
+    out = path or run_dir(spark, "cleaned_csv")
+    write_csv(_cleaned(spark, data_dir), out, limit=limit)
     return read_csv(spark, out, CLEANED_SCHEMA)
 
 
@@ -491,12 +496,17 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_table(scored, run_dir(spark, "scored_trips"), mode="overwrite")
 
 
-def export_predictions_csv(spark: SparkSession, data_dir: str, limit: int | None = PREDICTION_EXPORT_LIMIT) -> DataFrame:
-    """Actual and predicted fares of the held-out trips with the smallest ids, as CSV."""
+def export_predictions_csv(
+    spark: SparkSession, data_dir: str, limit: int | None = PREDICTION_EXPORT_LIMIT, path: str | None = None
+) -> DataFrame:
+    """Actual and predicted fares of the held-out trips with the smallest ids, as CSV.
+
+    ``path`` names the folder to write, which must not exist yet.
+    """
     preds = _model(spark, data_dir).predictions().select("trip_id", FARE, "prediction")
     chosen = preds.orderBy("trip_id").limit(limit) if limit is not None else preds
-    out = run_dir(spark, "predictions_csv")
-    write_csv(chosen.select(FARE, "prediction"), out, mode="overwrite")
+    out = path or run_dir(spark, "predictions_csv")
+    write_csv(chosen.select(FARE, "prediction"), out)
     return chosen.orderBy("trip_id")
 
 
