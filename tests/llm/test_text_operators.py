@@ -75,6 +75,15 @@ def test_lines_equal_a_plain_count(spark, odd_texts, keep_first):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text or "") for r in rows} == expected
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeated_rows_keep_the_same_lines(spark, odd_texts, keep_first):
+    docs = frame(spark, odd_texts)
+    once = {r.doc_id: r for r in drop_repeated_lines(docs, 3, keep_first).collect()}
+    twice = drop_repeated_lines(docs.union(docs), 3, keep_first).collect()
+    assert len(twice) == 2 * len(once)
+    assert all(r == once[r.doc_id] for r in twice)
+
+
 def test_passages_equal_a_count_of_all_strings(spark, odd_texts):
     data = [(t or "").encode() for t in odd_texts]
     count = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))

@@ -38,7 +38,8 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool
     ``keep_first``, the first one by document id and position stays.
     ``min_documents=1`` with ``keep_first`` also drops repeats inside one
     document. ``keep`` maps a block of 64 lines to their keep bits; blocks that
-    keep every line are left out. Rows with a null id are never changed.
+    keep every line are left out. Rows with a null id are never changed;
+    repeated rows count as one document and keep the same lines.
     """
     lines = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -54,7 +55,7 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool
     stream = (
         hashes.withColumn("section", F.floor(F.col("doc_id") / SECTION_IDS))
         .repartitionByRange(*line, "section")
-        .withColumn("previous", F.lag("doc_id").over(ordered))
+        .withColumns({"previous": F.lag("doc_id").over(ordered), "first": F.rank().over(ordered) == 1})
     )
     opens = F.col("previous").isNull()
     documents = F.count(F.when(opens | (F.col("previous") != F.col("doc_id")), 1))
@@ -62,14 +63,13 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool
     repeated = counts.where((F.col("documents") >= min_documents) & (F.col("lines") > (1 if keep_first else 0)))
     dropped = stream.join(repeated, line)
     if keep_first:
-        dropped = dropped.where(~(opens & (F.col("section") == F.col("first_section"))))
+        dropped = dropped.where(~(F.col("first") & (F.col("section") == F.col("first_section"))))
 
     block = F.floor(F.col("position") / 64).cast("int")
-    blocks = dropped.groupBy("doc_id", block.alias("block")).agg(
-        F.count("*").alias("n"), F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, position % 64)"))).alias("bits")
-    )
+    lost = F.bit_or(F.expr("shiftleft(1L, position % 64)"))
+    blocks = dropped.groupBy("doc_id", block.alias("block")).agg(lost.alias("lost"))
     return blocks.groupBy("doc_id").agg(
-        F.sum("n").alias("n_dropped"), F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("keep")
+        F.sum(F.bit_count("lost")).alias("n_dropped"), F.map_from_entries(F.collect_list(F.struct("block", F.bitwise_not("lost").alias("bits")))).alias("keep")
     )
 
 
