@@ -237,13 +237,13 @@ FROM clean WHERE {PLAUSIBLE_SQL} AND duration_minutes > 0 GROUP BY 1
 
 SURCHARGE_INCIDENCE_SQL = """
 SELECT PULocationID, count(*) AS trip_count,
-       count(CASE WHEN NOT isnan(congestion_surcharge) THEN 1 END) AS congestion_known,
-       avg(CASE WHEN NOT isnan(congestion_surcharge) THEN CAST(congestion_surcharge > 0 AS INTEGER) END) AS congestion_share,
-       count(CASE WHEN NOT isnan(airport_fee) THEN 1 END) AS airport_fee_known,
-       avg(CASE WHEN NOT isnan(airport_fee) THEN CAST(airport_fee > 0 AS INTEGER) END) AS airport_fee_share
+       count(CASE WHEN CAST(congestion_surcharge AS VARCHAR) NOT IN ('nan', '-nan') THEN 1 END) AS congestion_known,
+       avg(CASE WHEN CAST(congestion_surcharge AS VARCHAR) NOT IN ('nan', '-nan') THEN CAST(congestion_surcharge > 0 AS INTEGER) END) AS congestion_share,
+       count(CASE WHEN CAST(airport_fee AS VARCHAR) NOT IN ('nan', '-nan') THEN 1 END) AS airport_fee_known,
+       avg(CASE WHEN CAST(airport_fee AS VARCHAR) NOT IN ('nan', '-nan') THEN CAST(airport_fee > 0 AS INTEGER) END) AS airport_fee_share
 FROM trips
 WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
-  AND fare_amount > 0 AND NOT isnan(fare_amount) AND trip_distance > 0 AND NOT isnan(trip_distance)
+  AND fare_amount > 0 AND CAST(fare_amount AS VARCHAR) NOT IN ('nan', '-nan') AND trip_distance > 0 AND CAST(trip_distance AS VARCHAR) NOT IN ('nan', '-nan')
 GROUP BY PULocationID
 """
