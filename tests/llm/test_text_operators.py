@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import frame
-from tripfare.llm.context_tree import count_texts, score_texts, train_context_tree
+from tripfare.llm import context_tree
+from tripfare.llm.context_tree import count_texts, gram_scores, score_texts
 from tripfare.llm.decontamination import benchmark_overlaps, drop_contaminated
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
 from tripfare.llm.jaccard_join import similar_groups
@@ -168,8 +170,78 @@ def test_base_score_and_context_tree(spark, odd_texts):
 
 
 def test_byte_probabilities_sum_to_one(spark, odd_texts):
-    model = train_context_tree(*count_texts(frame(spark, odd_texts)))
-    for context in ("lo m", "\n\n\n\n", "zzzz", "the "):
-        past = sum(ord(c) << 8 * (i + 1) for i, c in enumerate(reversed(context)))
-        grams = np.arange(256, dtype=np.uint64) | np.uint64(past)
-        assert (10 ** model.gram_log10(grams)).sum() == pytest.approx(1.0, abs=1e-4)
+    counts = count_texts(frame(spark, odd_texts), F.lit(True))[0]
+    pasts = [sum(ord(c) << 8 * (i + 1) for i, c in enumerate(reversed(context))) for context in ("lo m", "\n\n\n\n", "zzzz", "the ")]
+    wanted = spark.createDataFrame([(past | byte, 0, 0) for past in pasts for byte in range(256)], "key long, n long, uses long")
+    grams = counts.unionAll(wanted).groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    log10 = {r.key: r.log10 for r in gram_scores(grams).collect()}
+    for past in pasts:
+        assert sum(10 ** log10[past | byte] for byte in range(256)) == pytest.approx(1.0, abs=1e-4)
+
+
+def tree_log10(train: list[bytes], text: bytes) -> float:
+    """log10 probability of ``text`` by a context tree in plain dictionaries."""
+
+    def decisions(data: bytes):
+        padded = b"\n" * 5 + data
+        for i in range(5, len(padded)):
+            for j in range(8):
+                yield padded[i - 5 : i], (j, padded[i] >> (8 - j)), padded[i] >> (7 - j) & 1
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for data in train:
+        for past, path, bit in decisions(data):
+            for depth in range(6):
+                counts[past[5 - depth :], path][bit] += 1
+                if depth:
+                    longer[past[6 - depth :], path].add((past[5 - depth :], path))
+
+    def own(node):
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(node):
+        return np.logaddexp(own(node), sum(map(weighted, longer[node]))) - math.log(2) if len(node[0]) < 5 else own(node)
+
+    total = 0.0
+    for past, path, bit in decisions(text):
+        one = None
+        for depth in range(5, -1, -1):
+            node = past[5 - depth :], path
+            if node in counts:
+                estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                stop = 1.0 if one is None else 1 / (1 + math.exp(min(sum(map(weighted, longer[node])) - own(node), 700)))
+                one = estimate if one is None else stop * estimate + (1 - stop) * one
+        one = 0.5 if one is None else one
+        total += math.log10(one if bit else 1 - one)
+    return total
+
+
+@pytest.mark.parametrize("common", [1 << 20, 300, 0])
+def test_scores_use_every_context_however_few_values_are_sent_to_tasks(spark, odd_texts, monkeypatch, common):
+    monkeypatch.setattr(context_tree, "COMMON_GRAMS", common)
+    monkeypatch.setattr(context_tree, "COMMON_WORDS", common)
+    texts = [*odd_texts[:12], "", None, "one two three"]
+    plain = [" ".join(re.findall(r"[^\x20\x09-\x0D]+", lower(t))).encode() + b"\n" for t in texts]
+    docs = frame(spark, texts).unionAll(frame(spark, texts[:1]))  # a row delivered twice is scored twice
+    rows = score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+    expected = [tree_log10([t for i, t in enumerate(plain) if i % 3], text) for text in plain]
+    assert sorted(r.doc_id for r in rows) == [0, *range(len(texts))]
+    for row in rows:
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-5)
+
+
+def test_values_sent_to_tasks_are_bounded_at_any_count(spark):
+    counts = spark.range(5000).select((F.col("id") + 2000).alias("n"))
+    least = context_tree._least_count(counts, "n", 1000)
+    assert 500 < counts.where(F.col("n") >= least).count() <= 1000
+
+
+def test_subtrees_stay_whole_when_batches_split_them(monkeypatch):
+    monkeypatch.setattr(context_tree, "GROUP_GRAMS", 5)
+    keys = np.repeat(np.arange(6), [1, 9, 2, 1, 4, 3]) * 256 + np.arange(20) % 256
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[i : i + 3])] * 3, ["key", "n", "uses"]) for i in range(0, 20, 3)]
+    parts = [part[0] for part in context_tree._subtrees(iter(batches))]
+    assert len(parts) > 1 and np.concatenate(parts).tolist() == keys.tolist()
+    assert sum(len(set(part >> 8)) for part in parts) == 6
