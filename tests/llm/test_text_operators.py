@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import frame
 from tripfare.llm import context_tree
 from tripfare.llm.context_tree import count_texts, gram_scores, score_texts
-from tripfare.llm.decontamination import benchmark_overlaps, drop_contaminated
+from tripfare.llm.decontamination import benchmark_overlaps, best_stretch, drop_contaminated
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
 from tripfare.llm.jaccard_join import similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
@@ -149,6 +149,23 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, odd_texts):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
 
+def test_passages_of_short_runs_are_found(spark):
+    item = [f"item{i}" for i in range(25)]
+    texts = [" ".join(["before", *item[:11], "x", "y", "z", *item[14:], "after"]), " ".join([*item[:11], *"vwxyz", *item[16:20]])]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_overlaps(frame(spark, texts), items).collect()] == [(0, 1, 1, 25, 22)]
+
+
+def test_best_stretch_is_found_whenever_one_meets_both_limits():
+    rng, item = np.random.default_rng(3), np.arange(1, 31)
+    for _ in range(500):
+        equal = rng.random(30) < rng.choice([0.6, 0.75, 0.85])
+        sums = np.concatenate([[0], np.cumsum(equal)])
+        fits = {(i, j - i, int(sums[j] - sums[i])) for i in range(30) for j in range(i + 1, 31) if sums[j] - sums[i] >= 12 and 5 * (sums[j] - sums[i]) >= 4 * (j - i)}
+        found = best_stretch(np.where(equal, item, 0), item, 0, 12, 0.8)
+        assert found in fits if fits else found is None
+
+
 @pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines, drop_repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).limit(0)).collect() == []

@@ -10,6 +10,7 @@ replaced words allowed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -73,19 +74,30 @@ def _seed_rows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: list[str
         )
 
 
-def best_stretch(text: np.ndarray, item: np.ndarray, shift: int, min_share: float) -> tuple[int, int, int]:
+def best_stretch(text: np.ndarray, item: np.ndarray, shift: int, min_words: int, min_share: float) -> tuple[int, int, int] | None:
     """(start in text, length, equal words) of the best common stretch when item word 0 lies on text word ``shift``.
 
     An equal word gains what a replaced one costs at ``min_share`` equal words,
-    so the stretch with the greatest gain keeps at least that share.
+    so a stretch keeps that share if it loses nothing. Of those with at least
+    ``min_words`` equal words the one with the greatest gain is the best. Gains
+    are whole numbers: a stretch with exactly that share counts.
     """
     low, high = max(shift, 0), min(shift + len(item), len(text))
     equal = text[low:high] == item[low - shift : high - shift]
-    gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_share, -min_share))])
-    least = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - least))
-    start = int(np.flatnonzero(gain[: end + 1] == least[end])[-1])
-    return low + start, end - start, int(equal[start:end].sum())
+    share = Fraction(min_share).limit_denominator(1_000_000)
+    gain = np.concatenate([[0], np.cumsum(np.where(equal, share.denominator - share.numerator, -share.numerator))])
+    count = np.concatenate([[0], np.cumsum(equal)])
+    last = np.searchsorted(count, count - min_words, "right") - 1  # the latest start with enough equal words, by end
+    ends = np.flatnonzero(last >= 0)
+    if not len(ends):
+        return None
+    least = np.minimum.accumulate(gain)[last[ends]]
+    best = int(np.argmax(gain[ends] - least))
+    end = int(ends[best])
+    if gain[end] < least[best]:
+        return None
+    start = int(np.flatnonzero(gain[: last[end] + 1] == least[best])[-1])
+    return low + start, end - start, int(count[end] - count[start])
 
 
 def _overlaps(min_words: int, min_share: float):
@@ -94,8 +106,9 @@ def _overlaps(min_words: int, min_share: float):
             rows = []
             for doc_id, item_id, shift, words, item_words in zip(*(c.to_pylist() if i < 3 else c for i, c in enumerate(batch.columns))):
                 text, item = words.values.to_numpy(), item_words.values.to_numpy()
-                start, length, equal = best_stretch(text, item, min(shift, 0), min_share)
-                if equal >= min(min_words, len(item)):
+                found = best_stretch(text, item, min(shift, 0), min(min_words, len(item)), min_share)
+                if found:
+                    start, length, equal = found
                     rows.append({"doc_id": doc_id, "item_id": item_id, "start_word": start + max(shift, 0), "n_words": length, "n_equal": equal})
             schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "start_word", "n_words", "n_equal")])
             yield pa.RecordBatch.from_pylist(rows, schema)
