@@ -156,6 +156,12 @@ def test_passages_of_short_runs_are_found(spark):
     assert [tuple(r) for r in benchmark_overlaps(frame(spark, texts), items).collect()] == [(0, 1, 1, 25, 22)]
 
 
+def test_all_texts_of_a_benchmark_id_are_found(spark):
+    passages = [" ".join(f"{name}{i}" for i in range(20)) for name in ("first", "second", "third")]
+    items = spark.createDataFrame([(1, p) for p in [*passages, passages[0]]], "item_id long, text string")
+    assert sorted(tuple(r) for r in benchmark_overlaps(frame(spark, passages), items).collect()) == [(i, 1, 0, 20, 20) for i in range(3)]
+
+
 def test_best_stretch_is_found_whenever_one_meets_both_limits():
     rng, item = np.random.default_rng(3), np.arange(1, 31)
     for _ in range(500):

@@ -42,9 +42,9 @@ def seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(item_id, text) to (item_id, words, seeds)."""
+    """(item, text) to (item, words, seeds)."""
     for batch in batches:
-        yield from _seed_rows(batch, None, ["item_id", "item_words", "seeds"])
+        yield from _seed_rows(batch, None, ["item", "item_words", "seeds"])
 
 
 def _seed_rows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -62,15 +62,14 @@ def _seed_rows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: list[str
         order = np.argsort(text, kind="stable")
         found, at, text = found[order], at[order], text[order]
         rows = np.unique(text) if wanted is not None else np.arange(len(block.offsets) - 1)
-        columns = [[], [], []]
+        columns = [[], []]
         for row in rows:
             low, high = np.searchsorted(text, [row, row + 1])
             start, end = words.offsets[row], words.offsets[row + 1]
-            columns[0].append(batch.column(0)[block.first + int(row)].as_py())
-            columns[1].append(words.hashes[start:end].view(np.int64))
-            columns[2].append([{"hash": int(h), "at": int(a)} for h, a in zip(found[low:high].view(np.int64), at[low:high] - start)])
+            columns[0].append(words.hashes[start:end].view(np.int64))
+            columns[1].append([{"hash": int(h), "at": int(a)} for h, a in zip(found[low:high].view(np.int64), at[low:high] - start)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(pa.int64())), pa.array(columns[2], pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int64())])))], names
+            [batch.column(0).take(pa.array(block.first + rows)), pa.array(columns[0], pa.list_(pa.int64())), pa.array(columns[1], pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int64())])))], names
         )
 
 
@@ -124,12 +123,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     ``min_share`` equal words in it: doc_id, item_id, start_word, n_words,
     n_equal of the best one. Items of fewer words than the shortest mask spans
     are not looked for. Null and empty texts overlap with nothing, rows without
-    an id are left out, and repeated rows add nothing.
+    an id are left out, and repeated rows add nothing. Different texts under one
+    item id are all looked for.
     """
     seed_type = "array<struct<hash:long,at:long>>"
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropDuplicates(["item_id"])
-    items = stored(items.mapInArrow(_item_seeds, f"item_id long, item_words array<long>, seeds {seed_type}"), "benchmark-seeds")
-    item_seeds = items.select("item_id", F.explode("seeds").alias("seed")).select("item_id", "seed.hash", F.col("seed.at").alias("item_at"))
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = items.select(F.struct("item_id", F.monotonically_increasing_id().alias("number")).alias("item"), "text")
+    items = stored(items.mapInArrow(_item_seeds, f"item struct<item_id:long,number:long>, item_words array<long>, seeds {seed_type}"), "benchmark-seeds")
+    items = items.select("item.item_id", F.col("item.number").alias("item_text"), "item_words", "seeds")
+    item_seeds = items.select("item_text", F.explode("seeds").alias("seed")).select("item_text", "seed.hash", F.col("seed.at").alias("item_at"))
 
     shared = docs.sparkSession.sparkContext.broadcast(bit_table(item_seeds, "hash"))
 
@@ -140,8 +142,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = stored(source.mapInArrow(text_seeds, f"doc_id long, words array<long>, seeds {seed_type}"), "text-seeds")
     text_hits = texts.select("doc_id", F.explode("seeds").alias("seed")).select("doc_id", "seed.hash", F.col("seed.at").alias("text_at"))
-    hits = text_hits.join(item_seeds, "hash").select("doc_id", "item_id", (F.col("text_at") - F.col("item_at")).alias("shift")).distinct()
-    laid_over = hits.join(texts.select("doc_id", "words"), "doc_id").join(items.select("item_id", "item_words"), "item_id")
+    hits = text_hits.join(item_seeds, "hash").select("doc_id", "item_text", (F.col("text_at") - F.col("item_at")).alias("shift")).distinct()
+    laid_over = hits.join(texts.select("doc_id", "words"), "doc_id").join(items.select("item_text", "item_id", "item_words"), "item_text")
     under_item = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("item_words"))
     overlaps = laid_over.select("doc_id", "item_id", "shift", under_item.alias("words"), "item_words").mapInArrow(
         _overlaps(min_words, min_share), "doc_id long, item_id long, start_word long, n_words long, n_equal long"
