@@ -35,10 +35,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the least id."""
+    """Of each group of near-duplicates, keep the document with the least id, and of rows that repeat id and text, one."""
     groups = similar_groups(docs)
     copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    rows = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(once)
+    return rows.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

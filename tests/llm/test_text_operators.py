@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from tests.llm.conftest import frame
 from tripfare.llm import context_tree
 from tripfare.llm.context_tree import count_texts, gram_scores, score_texts
@@ -172,6 +173,14 @@ def test_best_stretch_is_found_whenever_one_meets_both_limits():
         assert found in fits if fits else found is None
 
 
+def test_a_row_delivered_twice_stays_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "a")]
+    docs = frame(spark, texts)
+    kept = keep_one_of_similar(spark, docs.unionAll(docs), "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines, drop_repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).limit(0)).collect() == []
