@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.llm import mixing
+from tripfare.llm.centroid_clusters import cluster_vectors
 from tripfare.llm.context_tree import score_texts
 from tripfare.llm.decontamination import benchmark_overlaps
 from tripfare.llm.fingerprints import fingerprint_string, resemblance, sketch
@@ -107,3 +108,8 @@ def repeated_passage_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte counts and a digest of each document without passages of 200 bytes or more that occur elsewhere."""
     cut = drop_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), length=200)
     return cut.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, with its distance and the inertia."""
+    return cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
