@@ -15,6 +15,7 @@ from tripfare.llm.fingerprints import fingerprint_string, resemblance, sketch
 from tripfare.llm.html_text import main_text, train_block_tree
 from tripfare.llm.jaccard_join import similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
+from tripfare.llm.phrases import collocations
 from tripfare.llm.quality import fit_quality_model
 from tripfare.llm.suffix_dedup import drop_repeated_passages
 from tripfare.llm.tables import id_bucket
@@ -113,3 +114,8 @@ def repeated_passage_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster of each embedding, with its distance and the inertia."""
     return cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))

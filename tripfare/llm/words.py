@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole texts, computed for an Arrow column at a time.
 
-A word is a run of characters other than space and the controls 9 to 13; A-Z
-count as a-z. All functions work on the UTF-8 bytes of many texts at once, so
+A word is a run of characters other than space and the controls 9 to 13, and A-Z
+count as a-z, unless the caller says otherwise. All functions work on the UTF-8 bytes of many texts at once, so
 the cost per word is a few vector operations and no Python object is made for
 it. Null texts count as empty.
 """
@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 21
 
 _U = np.uint64
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SAME_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE = SAME_CASE.copy()
+LOWER_CASE[65:91] += 32
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 
@@ -86,19 +87,19 @@ def gram_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _power_table(_STEP_INVERSE, len(data) + 1)[starts])
 
 
-def block_words(block: TextBlock) -> Words:
-    """The words of every text of a block."""
+def block_words(block: TextBlock, separators: np.ndarray = SPACE, case: np.ndarray = LOWER_CASE) -> Words:
+    """The words of every text of a block; ``separators`` flags the bytes between words, ``case`` replaces each byte."""
     data, offsets = block.data, block.offsets
     n = len(data)
     if not n:
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros_like(offsets))
-    space = _SPACE[data]
+    space = separators[data]
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     before[offsets[:-1][offsets[:-1] < n]] = True
     after[offsets[1:] - 1] = True
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    hashes, lower, i = np.empty(len(starts), np.uint64), _LOWER[data], 0
+    hashes, lower, i = np.empty(len(starts), np.uint64), case[data], 0
     while i < len(starts):  # a long text is hashed a stretch at a time, to bound the running sums
         j = int(np.searchsorted(starts, starts[i] + BLOCK_BYTES))
         hashes[i:j] = gram_sums(lower[starts[i] : ends[j - 1]], starts[i:j] - starts[i], ends[i:j] - starts[i])
