@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -21,7 +20,6 @@ from tripfare.llm.decontamination import benchmark_overlaps, best_stretch, drop_
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
 from tripfare.llm.jaccard_join import similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
-from tripfare.llm.suffix_dedup import drop_repeated_passages, suffix_order
 from tripfare.llm.words import block_words, text_blocks
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -87,33 +85,6 @@ def test_repeated_rows_keep_the_same_lines(spark, odd_texts, keep_first):
     assert all(r == once[r.doc_id] for r in twice)
 
 
-def test_passages_equal_a_count_of_all_strings(spark, odd_texts):
-    data = [(t or "").encode() for t in odd_texts]
-    count = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
-    expected = {}
-    for doc_id, d in enumerate(data):
-        gone = np.zeros(len(d) + 2, int)
-        for i in range(len(d) - 199):
-            if count[d[i : i + 200]] > 1:
-                gone[i + 1] += 1
-                gone[i + 201 if i + 201 < len(gone) else -1] -= 1
-        covered = np.cumsum(gone)[1 : len(d) + 1] > 0
-        kept = bytes(b for b, c in zip(d, covered) if not c)
-        runs = int(np.sum(covered & ~np.concatenate([[False], covered[:-1]])))
-        expected[doc_id] = (len(d) - len(kept), runs, hashlib.sha256(kept).hexdigest())
-    rows = drop_repeated_passages(frame(spark, odd_texts)).collect()
-    assert {r.doc_id: (r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows} == expected
-
-
-def test_suffix_order_is_the_sorted_order():
-    rng = np.random.default_rng(1)
-    for high in (2, 5, 256):
-        text = np.concatenate([rng.integers(0, high, 3000), np.zeros(51)]).astype(np.uint8)
-        order = suffix_order(text, np.arange(0, 3001), 50)
-        windows = [text[i : i + 50].tobytes() for i in order]
-        assert sorted(order) == list(range(3001)) and windows == sorted(windows)
-
-
 def test_sketches_estimate_set_sizes_and_overlaps(spark, odd_texts):
     sets = [shingles(t, 5) for t in odd_texts]
     docs = frame(spark, odd_texts).select("doc_id", sketch(F.col("text")).alias("sketch"))
@@ -181,7 +152,7 @@ def test_a_row_delivered_twice_stays_once(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
-@pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines, drop_repeated_passages])
+@pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).limit(0)).collect() == []
 

@@ -12,6 +12,7 @@ from tripfare.llm.centroid_clusters import cluster_vectors
 from tripfare.llm.context_tree import score_texts
 from tripfare.llm.decontamination import benchmark_overlaps
 from tripfare.llm.fingerprints import fingerprint_string, resemblance, sketch
+from tripfare.llm.fm_index import drop_repeated_windows
 from tripfare.llm.html_text import main_text, train_block_tree
 from tripfare.llm.jaccard_join import similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
@@ -119,3 +120,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two and three words of each language."""
     return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def repeated_window_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and a digest of each document without runs of 35 words that occur elsewhere."""
+    kept = drop_repeated_windows(spark.read.parquet(f"{data_dir}/documents.parquet"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))

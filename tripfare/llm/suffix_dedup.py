@@ -3,18 +3,10 @@
 Every byte goes that is covered by a string of ``length`` bytes that starts
 anywhere else too, in the same or another text. Strings are judged on the input.
 
-1. Each string of ``length`` bytes is assigned to its anchor: the 64-byte gram in
-   it with the least hash. Equal strings have equal anchors at equal places, so
-   only strings whose anchor occurs again can repeat.
-2. The stretches of text around such anchors are shuffled by anchor, each
-   different stretch once with its number of occurrences. Anchors that very many
-   texts share are split further, by the content of their strings.
-3. A task sorts the suffixes of its stretches in two stages: suffixes smaller
-   than their successors are sorted directly, the others follow from them in one
-   scan over the buckets of first bytes. Common prefixes of neighbours in that
-   order tell which strings repeat.
-
-Equal texts go through this once; where a text has copies, all its strings repeat.
+Every task gets its share of the texts (see ``repeats``) and sorts their
+suffixes in two stages: suffixes smaller than their successors are sorted
+directly, the others follow from them in one scan over the buckets of first
+bytes. Common prefixes of neighbours in that order tell which strings repeat.
 """
 
 from __future__ import annotations
@@ -23,55 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripfare.llm.tables import stored
-from tripfare.llm.words import BLOCK_BYTES, gram_sums, text_blocks
+from tripfare.llm.repeats import Strings, repeated_spans, text_key
+from tripfare.llm.words import BLOCK_BYTES, TextBlock, gram_sums
 
 GRAM_BYTES = 64
-#: Occurrences from which an anchor's strings are dealt out one by one.
-COMMON_ANCHOR = 2048
-#: Strings that a task sorts at a time, unless one anchor has more.
-SORTED_STRINGS = 200_000
-
-_U = np.uint64
-
-
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of values[i:i + width] for every i."""
-    rows = -(-len(values) // width)
-    table = np.full(rows * width, np.iinfo(values.dtype).max, values.dtype)
-    table[: len(values)] = values
-    table = table.reshape(rows, width)
-    ahead = np.minimum.accumulate(table, axis=1).ravel()
-    back = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(values) - width + 1
-    return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
-
-
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(gram hash, first string, number of strings) for each run of strings of a block that share an anchor."""
-    count = len(data) - length + 1
-    if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = np.empty(len(data) - GRAM_BYTES + 1, np.uint64)
-    for low in range(0, len(grams), BLOCK_BYTES):
-        high = min(low + BLOCK_BYTES, len(grams))
-        places = np.arange(high - low)
-        grams[low:high] = gram_sums(data[low : high + GRAM_BYTES - 1], places, places + GRAM_BYTES)
-    bits = _U(len(grams).bit_length())
-    ranked = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)  # ties go to the leftmost
-    anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & ((_U(1) << bits) - _U(1))).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    valid = text[:count] == text[length - 1 :]
-    opens = np.ones(count, bool)
-    opens[1:] = (anchor[1:] != anchor[:-1]) | ~valid[:-1] | (text[1:count] != text[: count - 1])
-    first = np.flatnonzero(opens & valid)
-    closed = np.flatnonzero(np.append(opens | ~valid, True))
-    return grams[anchor[first]], first, closed[np.searchsorted(closed, first, "right")] - first
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
@@ -132,9 +83,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     return found
 
 
-def repeated_strings(stretches: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
+def repeated_strings(stretches: list[np.ndarray], copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For each stretch, which of its strings of ``length`` bytes occur more than once, a stretch counting ``copies`` times."""
-    text = np.frombuffer(b"".join(stretches) + bytes(length + 1), np.uint8)
+    text = np.concatenate([*stretches, np.zeros(length + 1, np.uint8)])
     sizes = np.array([len(s) for s in stretches])
     counts = sizes - length + 1
     ends = np.cumsum(counts)
@@ -149,94 +100,26 @@ def repeated_strings(stretches: list[bytes], copies: np.ndarray, length: int) ->
     return np.split(repeated, ends[:-1])
 
 
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """(first, past the last) of each run of true flags."""
-    return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]))).reshape(-1, 2)
-
-
-def _profiles(length: int):
-    """(id, text) batches to key, size and anchors of each text; a task looks at equal texts once."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                texts = len(block.offsets) - 1
-                keys = [xxhash.xxh3_64_intdigest(block.data[a:b]) for a, b in zip(block.offsets[:-1], block.offsets[1:])]
-                new = np.array([key not in seen and not seen.add(key) for key in keys])
-                grams, first, counts = anchors(block.data, block.offsets, length)
-                text = np.searchsorted(block.offsets, first, "right") - 1
-                kept = new[text]
-                grams, first, counts, text = grams[kept], first[kept] - block.offsets[text[kept]], counts[kept], text[kept]
-                offsets = pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32())
-                found = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array(first, pa.int64()), pa.array(counts, pa.int32())], ["gram", "first", "n"])
-                columns = [batch.column(0).slice(block.first, texts), pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.diff(block.offsets)), pa.array(new), pa.ListArray.from_arrays(offsets, found)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "n_bytes", "is_first", "anchors"])
-
-    return run
-
+def _symbols(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    return block.data, block.offsets
 
-def _stretches(length: int):
-    """(id, text, anchors) batches to stretches of text; a task passes on the bytes of equal stretches once."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            rows = {name: [] for name in ("unit", "stretch", "id", "first", "bytes")}
-
-            def add(unit: int | None, doc_id: int, first: int, piece: bytes) -> None:
-                key = xxhash.xxh3_64_intdigest(piece)
-                for name, value in zip(rows, (key if unit is None else unit, key, doc_id, first, None if key in seen else piece)):
-                    rows[name].append(value)
-                seen.add(key)
-
-            for doc_id, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_buffer().to_pybytes()
-                for anchor in found:
-                    first, n = anchor["first"], anchor["n"]
-                    if anchor["common"]:
-                        for i in range(first, first + n):
-                            add(None, doc_id, i, text[i : i + length])
-                    else:
-                        add(anchor["gram"] % (1 << 64), doc_id, first, text[first : first + n + length - 1])
-            signed = [pa.array(np.array(rows[name], np.uint64).view(np.int64)) for name in ("unit", "stretch")]
-            yield pa.RecordBatch.from_arrays([*signed, pa.array(rows["id"], pa.int64()), pa.array(rows["first"], pa.int64()), pa.array(rows["bytes"], pa.binary())], list(rows))
-
-    return run
-
-
-def _repeats(length: int):
-    """(unit, stretch, copies, bytes) rows in the order of units to the runs of repeated strings of each stretch."""
-
-    def judged(rows: list[tuple]) -> pa.RecordBatch:
-        flags = repeated_strings([r[3] for r in rows], np.array([r[2] for r in rows]), length)
-        found = [(row[1], int(a), int(b)) for row, flag in zip(rows, flags) for a, b in _runs(flag)]
-        columns = zip(*found) if found else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["stretch", "low", "high"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, strings = [], 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if strings >= SORTED_STRINGS and row[0] != held[-1][0]:
-                    yield judged(held)
-                    held, strings = [], 0
-                held.append(row)
-                strings += len(row[3]) - length + 1
-        if held:
-            yield judged(held)
-
-    return run
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    grams = np.empty(len(data) - GRAM_BYTES + 1, np.uint64)
+    for low in range(0, len(grams), BLOCK_BYTES):
+        places = np.arange(min(BLOCK_BYTES, len(grams) - low))
+        grams[low : low + len(places)] = gram_sums(data[low : low + len(places) + GRAM_BYTES - 1], places, places + GRAM_BYTES)
+    return grams
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text, whole, spans) batches to what is left of each text."""
+    """(id, text, spans) batches to what is left of each text."""
     for batch in batches:
         kept, removed, runs = [], [], []
-        for text, whole, spans in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for text, spans in zip(batch.column(1), batch.column(2).to_pylist()):
             text = text.as_buffer().to_pybytes()
             pieces, end, n_spans = [], 0, 0
-            for span in [{"low": 0, "high": len(text)}] if whole else sorted(spans or [], key=lambda s: s["low"]):
+            for span in sorted(spans or [], key=lambda s: s["low"]):
                 if span["low"] > end or not n_spans:
                     pieces.append(text[end : span["low"]])
                     n_spans += 1
@@ -253,28 +136,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
 
     ``kept`` holds the remaining UTF-8 bytes, which can cut a character in two;
     ``n_spans`` counts maximal removed runs. ``length`` is at least 65. Null
-    texts count as empty; texts shorter than ``length`` stay whole. Other
-    columns are ignored.
+    texts count as empty; texts shorter than ``length`` stay whole. Rows may
+    repeat, and so may ids; other columns are ignored.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    anchor_type = "array<struct<gram:long,first:long,n:int>>"
-    profiles = stored(source.mapInArrow(_profiles(length), f"id long, text_key long, n_bytes long, is_first boolean, anchors {anchor_type}"), "passage-profiles")
-    texts = profiles.groupBy("text_key").agg(F.count("*").alias("copies"), F.min(F.when(F.col("is_first"), F.col("id"))).alias("model"))
-    texts = stored(texts, "passage-texts")
-
-    models = profiles.where("is_first").join(texts.select(F.col("model").alias("id")), "id").select("id", F.explode("anchors").alias("at")).select("id", "at.*")
-    again = models.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
-    wanted = models.join(again, "gram").groupBy("id").agg(F.collect_list(F.struct("gram", "first", "n", (F.col("places") >= COMMON_ANCHOR).alias("common"))).alias("anchors"))
-    around = source.join(stored(wanted, "passage-anchors"), "id").select("id", "text", "anchors")
-    stretches = stored(around.mapInArrow(_stretches(length), "unit long, stretch long, id long, first long, bytes binary"), "passage-stretches")
-
-    different = stretches.groupBy("unit", "stretch").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
-    repeats = different.repartition("unit").sortWithinPartitions("unit").mapInArrow(_repeats(length), "stretch long, low long, high long")
-    low, high = F.col("first") + F.col("low"), F.col("first") + F.col("high") + (length - 1)
-    spans = stretches.select("stretch", "id", "first").join(repeats, "stretch").groupBy("id").agg(F.collect_list(F.struct(low.alias("low"), high.alias("high"))).alias("spans"))
-
-    removed = texts.join(spans.withColumnRenamed("id", "model"), "model", "left").where("copies > 1 or spans is not null")
-    whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
-    by_id = profiles.select("id", "text_key", "n_bytes").join(removed, "text_key").select("id", whole.alias("whole"), F.when(~whole, F.col("spans")).alias("spans"))
-    cut = source.join(stored(by_id, "passage-spans"), "id", "left").select("id", "text", F.coalesce("whole", F.lit(False)).alias("whole"), "spans")
-    return cut.mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), text_key(text).alias("key"))
+    spans = repeated_spans(source, Strings(np.dtype(np.uint8), length, GRAM_BYTES, 8, _symbols, _gram_hashes, repeated_strings))
+    return source.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long")
