@@ -7,6 +7,7 @@ others while the keys are few compared with its bits. A join behind it then shuf
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,13 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
         slot = part % np.uint64(TABLE_BITS)
         found &= (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
     return found
+
+
+def may_match(table: np.ndarray, key: Column) -> Column:
+    """Whether a bigint column can be in the table."""
+
+    def run(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(table, keys.to_numpy(zero_copy_only=False)))
+
+    run.__annotations__ = {"keys": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "boolean")(key)

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripfare.llm.bits import bit_table, may_match
 from tripfare.llm.tables import stored
 from tripfare.llm.words import TextBlock, text_blocks
 
@@ -216,7 +217,7 @@ def repeated_spans(texts: DataFrame, kind: Strings) -> DataFrame:
     again = places.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
     anchor = F.struct("gram", "first", "n", "lead", (F.col("places") >= COMMON_PLACES).alias("common"))
     wanted = stored(places.join(again, "gram").groupBy("key").agg(F.collect_set(anchor).alias("anchors")), "repeat-candidates")
-    around = texts.join(wanted, "key").select("key", "text", "anchors")
+    around = texts.where(may_match(bit_table(wanted, F.xxhash64("key")), F.xxhash64("key"))).join(wanted, "key").select("key", "text", "anchors")
     schema = "unit long, stretch long, key binary, first long, lead int, common boolean, symbols binary"
     stretches = stored(around.mapInArrow(_stretches(kind), schema), "repeat-stretches")
 
