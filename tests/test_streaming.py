@@ -15,9 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of
-from tripfare.operators.cleaning import clean_trips
+from tripfare.operators.cleaning import clean_trips, compute_fill_values
 from tripfare.operators.demand import daily_demand, hourly_demand
 from tripfare.operators.quality import SPAN_END, SPAN_START, dedupe_trips
+from tripfare.plans.fare_model import train_fare_model
 from tripfare.sources.trips import read_trips, table_path
 from tripfare.streaming import aggregates
 from tripfare.streaming import jobs as stream_jobs
@@ -51,12 +52,6 @@ def arrivals(odd):
     return _split(odd)
 
 
-@pytest.fixture(scope="module")
-def ordered_arrivals(sf001):
-    """Arrival files cut from a table stored in arrival order (late rows up to a month)."""
-    return _split(sf001)
-
-
 def _deliver(files, upto):
     for path, chunk in files[:upto]:
         if not os.path.exists(path):
@@ -171,51 +166,6 @@ def test_uncommitted_merge_attempt_is_invisible_and_replay_is_clean(spark, arriv
     assert_same_rows(got, rows_of(dedupe_trips(raw).collect()))
 
 
-def test_compaction_keeps_the_rows_and_replaces_old_versions(spark, arrivals, odd):
-    root, _ = arrivals
-    table = KeyedTripTable(tempfile.mkdtemp(prefix="compact-", dir=root))
-    raw = read_trips(spark, table_path(odd, "trips"))
-    for version, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=7)):
-        table.merge(part, version)
-    before = rows_of(table.current(spark).collect())
-    table.compact(spark, compaction=0)
-    table.compact(spark, compaction=0)  # a replay does nothing
-    after = rows_of(table.current(spark).collect())
-    assert_same_rows(after, before)
-    assert_same_rows(after, rows_of(dedupe_trips(raw).collect()))
-    table.merge(raw, version=3)  # records already stored: nothing new
-    assert_same_rows(rows_of(table.current(spark).collect()), before)
-    # records arriving after the compaction are still read; this one is made up for the test
-    newcomer = raw.limit(1).withColumn("trip_id", F.lit(-1).cast("bigint"))
-    table.merge(newcomer, version=4)
-    assert table.current(spark).count() == len(before) + 1
-
-
-def test_compacted_logs_read_the_same_and_keep_taking_batches(spark, arrivals, ordered_arrivals, odd, sf001):
-    from tripfare.streaming.incremental import compact_incremental_clean
-
-    run = _run_in_two_halves(
-        spark, arrivals, lambda s, r: start_incremental_clean(s, f"{r}/table", f"{r}/cp")
-    )
-    before = rows_of(read_incremental_clean(spark, f"{run}/table").collect())
-    compact_incremental_clean(spark, f"{run}/table", compaction=0)
-    compact_incremental_clean(spark, f"{run}/table", compaction=0)  # a replay does nothing
-    assert_same_rows(rows_of(read_incremental_clean(spark, f"{run}/table").collect()), before)
-    # a later micro-batch after the compaction: copies of records already read
-    raw = read_trips(spark, table_path(odd, "trips"))
-    later = raw.limit(400)
-    incremental_clean_sink(f"{run}/table")(later, 1000)
-    want = clean_trips(raw.unionByName(later))
-    assert_same_rows(rows_of(read_incremental_clean(spark, f"{run}/table").collect()), rows_of(want.collect()))
-
-    zw = _run_in_two_halves(
-        spark, ordered_arrivals, lambda s, r: aggregates.start_zone_window_demand(s, f"{r}/zw", f"{r}/cp")
-    )
-    before = rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect())
-    aggregates.compact_zone_window_demand(spark, f"{zw}/zw", compaction=0)
-    assert_same_rows(rows_of(aggregates.read_zone_window_demand(spark, f"{zw}/zw").collect()), before)
-
-
 def test_a_crash_while_the_marker_is_written_loses_and_repeats_nothing(spark, odd):
     root = tempfile.mkdtemp(prefix="tripfare-crash-")
     raw = read_trips(spark, table_path(odd, "trips")).limit(300)
@@ -240,3 +190,22 @@ def test_jobs_read_a_folder_of_files_and_resume(spark, odd, job):
     pq.write_table(trips.slice(1200), f"{root}/trips.parquet/part-1.parquet")
     resumed = run(spark, root, state_dir=f"{root}/state")
     assert_same_rows(rows_of(resumed.collect()), rows_of(run(spark, root).collect()))
+
+
+def test_kept_model_scores_later_trips_across_a_restart(spark, odd):
+    root = tempfile.mkdtemp(prefix="tripfare-serving-")
+    trips = pq.read_table(table_path(odd, "trips"))
+    half = trips.num_rows // 2
+    os.makedirs(f"{root}/trips.parquet")
+    pq.write_table(trips.slice(0, half), f"{root}/trips.parquet/part-0.parquet")
+    cutoff = "2022-02-01 00:00:00"
+    before = read_trips(spark, f"{root}/trips.parquet").where(F.col("tpep_pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz"))
+    model = train_fare_model(clean_trips(before))
+    rate_code = compute_fill_values(before, ["RatecodeID"])["RatecodeID"]
+    stream_jobs.serve_fare_model(spark, root, state_dir=f"{root}/state", cutoff=cutoff)
+    pq.write_table(trips.slice(half), f"{root}/trips.parquet/part-1.parquet")  # must not change the model
+    scored = stream_jobs.serve_fare_model(spark, root, state_dir=f"{root}/state", cutoff=cutoff)
+    later = read_trips(spark, f"{root}/trips.parquet").where(F.col("tpep_pickup_datetime") >= F.lit(cutoff).cast("timestamp_ntz"))
+    kept = clean_trips(later, {"RatecodeID": rate_code}).where("RatecodeID = 1")
+    want = model.predictions(kept.select("trip_id", "trip_distance", "fare_amount"))
+    assert_same_rows(rows_of(scored.collect()), rows_of(want.collect()))

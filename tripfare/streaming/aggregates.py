@@ -177,8 +177,3 @@ def read_zone_window_demand(spark: SparkSession, table_dir: str) -> DataFrame:
     """Latest committed value of every (zone, window)."""
     updates = _zone_window_sink(table_dir).read(spark, "updates", ZONE_WINDOW_SCHEMA)
     return _latest_per_window(updates).select(*ZONE_WINDOW_SCHEMA.fieldNames())
-
-
-def compact_zone_window_demand(spark: SparkSession, table_dir: str, compaction: int) -> None:
-    """Keep only the latest value of each window in one base."""
-    _zone_window_sink(table_dir).compact(spark, "updates", ZONE_WINDOW_SCHEMA, compaction, _latest_per_window)

@@ -141,18 +141,3 @@ def read_incremental_clean(spark: SparkSession, table_dir: str, schema: T.Struct
     rows = sink.read(spark, "rows", schema).drop("batch_id")
     fills = merged_fill_values(sink.read(spark, "stats", STATS_SCHEMA))
     return apply_fill_values(rows, fills).select(*schema.fieldNames())
-
-
-def compact_incremental_clean(spark: SparkSession, table_dir: str, compaction: int) -> None:
-    """Merge the per-batch files of the cleaned rows and sum the partial statistics."""
-    sink = incremental_clean_sink(table_dir)
-    sink.compact(spark, "rows", CLEANED_SCHEMA, compaction)
-
-    def summed(stats: DataFrame) -> DataFrame:
-        return stats.groupBy("column_name", "value").agg(
-            F.sum("n").cast("bigint").alias("n"),
-            F.sum("total").alias("total"),
-            F.max("batch_id").alias("batch_id"),
-        )
-
-    sink.compact(spark, "stats", STATS_SCHEMA, compaction, summed)

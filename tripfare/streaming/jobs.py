@@ -11,11 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripfare.operators.cleaning import clean_trips
+from tripfare.schema import PICKUP
 from tripfare.session import run_dir
 from tripfare.sources.sinks import write_and_read_table
-from tripfare.streaming import aggregates
+from tripfare.sources.trips import read_trips, table_path
+from tripfare.streaming import aggregates, serving
 from tripfare.streaming.dedupe import read_deduped, start_dedupe
 from tripfare.streaming.incremental import read_incremental_clean, start_incremental_clean
 from tripfare.streaming.source import read_trip_stream
@@ -70,3 +73,21 @@ def dedupe_trips_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     root = state_dir or run_dir(spark, "dedupe_stream")
     start_dedupe(_stream(spark, data_dir), f"{root}/seen", f"{root}/checkpoint")
     return read_deduped(spark, f"{root}/seen")
+
+
+def serve_fare_model(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, cutoff: str = "2022-03-01 00:00:00"
+) -> DataFrame:
+    """Trips picked up from ``cutoff`` on, scored by a model of the trips before it.
+
+    The model is trained on the first call and kept in ``state_dir``; later calls only score new files.
+    """
+    root = state_dir or run_dir(spark, "serve_fare_model")
+    since = F.lit(cutoff).cast("timestamp_ntz")
+    model = serving.kept_model(spark, f"{root}/model")
+    if model is None:
+        history = read_trips(spark, table_path(data_dir, "trips")).where(F.col(PICKUP) < since)
+        model = serving.train_and_keep(history, f"{root}/model")
+    later = _stream(spark, data_dir).where(F.col(PICKUP) >= since)
+    serving.start_scoring(later, model, f"{root}/scored", f"{root}/checkpoint")
+    return serving.read_scored(spark, f"{root}/scored")

@@ -6,11 +6,6 @@ them are written, a commit marker ``_commits/batch_id=b`` naming the
 attempt. Readers take only committed attempts, so half-written retries are
 invisible, and a batch whose marker exists is skipped on replay. Nothing is
 removed; abandoned attempts stay on disk for the operator to inspect.
-
-Outputs grow by one folder per micro-batch. :meth:`CommittedBatchSink.compact`
-rewrites the committed rows of an output as one *base* (optionally reduced,
-e.g. to the latest value per key) that covers every batch committed so far;
-reads then take the newest base plus the batches after it.
 """
 
 from __future__ import annotations
@@ -23,20 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
 
-# A compaction of one output: the attempt that wrote it and the newest batch it covers.
-BASE_SCHEMA = T.StructType(
-    [
-        T.StructField("attempt", T.StringType()),
-        T.StructField("covers", T.LongType()),
-        T.StructField("compaction", T.LongType()),
-    ]
-)
-
 
 def _is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a marker holds a row; a crash while it is written can leave an empty folder."""
@@ -80,62 +65,11 @@ class CommittedBatchSink:
         except AnalysisException:
             return spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _latest_base(self, spark: SparkSession, name: str):
-        try:
-            bases = spark.read.schema(BASE_SCHEMA).parquet(f"{self.root}/_bases/{name}")
-        except AnalysisException:
-            return None
-        rows = bases.orderBy(F.col("compaction").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        """Rows of output ``name`` from committed attempts, with their ``batch_id``.
-
-        The commit list holds one row per micro-batch. After a compaction,
-        the newest base stands for every batch it covers.
-        """
+        """Rows of output ``name`` from committed attempts, with their ``batch_id``."""
         full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
-        base = self._latest_base(spark, name)
         try:
             rows = spark.read.schema(full).parquet(f"{self.root}/{name}")
-            committed = self.commits(spark)
-            rows = rows.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
         except AnalysisException:
-            rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-        if base is None:
-            return rows
-        based = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
-        based = based.parquet(f"{self.root}/_base_rows/{name}/compaction={base['compaction']}/attempt={base['attempt']}")
-        newer = rows.where(F.col("batch_id") > F.lit(base["covers"]))
-        return based.select(*schema.fieldNames(), "batch_id").unionByName(newer)
-
-    def compact(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: T.StructType,
-        compaction: int,
-        reduce: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Rewrite output ``name`` as base number ``compaction`` covering every committed batch.
-
-        ``reduce`` maps the current rows (with ``batch_id``) to the rows the
-        base keeps, with the same columns; by default all rows are kept and
-        only the files are merged. A replay of a committed compaction does
-        nothing.
-        """
-        base = self._latest_base(spark, name)
-        if base is not None and base["compaction"] >= compaction:
-            return
-        covers = self.commits(spark).agg(F.max("batch_id")).first()[0]
-        if covers is None:
-            return
-        current = self.read(spark, name, schema).where(F.col("batch_id") <= F.lit(covers))
-        kept = reduce(current) if reduce is not None else current
-        attempt = "a" + uuid.uuid4().hex
-        kept.select(*schema.fieldNames(), "batch_id").write.mode("errorifexists").parquet(
-            f"{self.root}/_base_rows/{name}/compaction={compaction}/attempt={attempt}"
-        )
-        spark.createDataFrame([(attempt, int(covers))], "attempt string, covers bigint").write.mode(
-            "append"
-        ).parquet(f"{self.root}/_bases/{name}/compaction={compaction}")
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        return rows.join(self.commits(spark), ["batch_id", "attempt"], "left_semi").drop("attempt")

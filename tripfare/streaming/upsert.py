@@ -13,13 +13,6 @@ cheap at any table size:
   of rows and then a commit record. Readers take committed versions only,
   so a half-written retry is invisible, a committed version is skipped when
   replayed, and merging records that are already stored appends nothing.
-
-Appends leave many small files behind. :meth:`KeyedTripTable.compact`
-writes the current rows of every pickup date again as a *base*, kept apart
-from the appended versions and recording the newest version it covers;
-readers then take, per date, the latest base plus only the versions
-appended after it. The superseded files stay on disk until an operator
-removes them.
 """
 
 from __future__ import annotations
@@ -41,16 +34,6 @@ COMMIT_SCHEMA = T.StructType(
     [T.StructField("attempt", T.StringType()), T.StructField("version", T.LongType())]
 )
 
-# A compaction's commit: per date it rewrote, the newest appended version it covers.
-BASE_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("attempt", T.StringType()),
-        T.StructField(PARTITION, T.DateType()),
-        T.StructField("covers", T.LongType()),
-        T.StructField("compaction", T.LongType()),
-    ]
-)
-
 
 class KeyedTripTable:
     """One record per key, stored as appended versions partitioned by pickup date under ``root``."""
@@ -69,60 +52,15 @@ class KeyedTripTable:
     def _is_committed(self, spark: SparkSession, version: int) -> bool:
         return self._commits(spark).where(F.col("version") == F.lit(version)).limit(1).count() > 0
 
-    def _bases(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(BASE_COMMIT_SCHEMA).parquet(f"{self.root}/_bases")
-        except AnalysisException:
-            # A range of no rows, unlike an empty list, is known to be small when joins are planned.
-            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in BASE_COMMIT_SCHEMA])
-
-    def _read_rows(self, spark: SparkSession, folder: str, tag: str) -> DataFrame | None:
-        stored = T.StructType(
-            list(self.schema.fields)
-            + [
-                T.StructField(tag, T.LongType()),
-                T.StructField("attempt", T.StringType()),
-                T.StructField(PARTITION, T.DateType()),
-            ]
-        )
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of committed versions with the partition column; None before the first merge."""
+        tags = [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType()), T.StructField(PARTITION, T.DateType())]
         try:
-            return spark.read.schema(stored).parquet(f"{self.root}/{folder}")
+            appended = spark.read.schema(T.StructType([*self.schema.fields, *tags])).parquet(f"{self.root}/data")
         except AnalysisException:
             return None
-
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        """Current rows with the partition column: latest base per date plus newer appends."""
-        columns = [*self.schema.fieldNames(), PARTITION]
-        appended = self._read_rows(spark, "data", "version")
-        latest = (
-            self._bases(spark)
-            .groupBy(PARTITION)
-            .agg(F.max_by(F.struct("compaction", "attempt", "covers"), "compaction").alias("b"))
-            .select(PARTITION, "b.compaction", "b.attempt", "b.covers")
-        )
-        parts = []
-        if appended is not None:
-            committed = self._commits(spark)
-            newer = (
-                appended.join(committed, ["version", "attempt"], "left_semi")
-                .join(latest.select(PARTITION, "covers"), appended[PARTITION].eqNullSafe(latest[PARTITION]), "left")
-                .where(F.col("covers").isNull() | (F.col("version") > F.col("covers")))
-            )
-            parts.append(newer.select(*[appended[c] for c in columns]))
-        based = self._read_rows(spark, "base", "compaction")
-        if based is not None:
-            cond = (
-                based[PARTITION].eqNullSafe(latest[PARTITION])
-                & (based["compaction"] == latest["compaction"])
-                & (based["attempt"] == latest["attempt"])
-            )
-            parts.append(based.join(latest, cond, "left_semi").select(*columns))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        committed = appended.join(self._commits(spark), ["version", "attempt"], "left_semi")
+        return committed.select(*self.schema.fieldNames(), PARTITION)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table: one row per key."""
@@ -155,29 +93,6 @@ class KeyedTripTable:
         marker = spark.createDataFrame([(attempt,)], "attempt string")
         marker.write.mode("append").parquet(f"{self.root}/_commits/version={version}")
 
-    def compact(self, spark: SparkSession, compaction: int) -> None:
-        """Rewrite the current rows of every date as base number ``compaction``.
-
-        Bases are numbered apart from merge versions; a replay of a committed
-        compaction does nothing.
-        """
-        done = self._bases(spark).where(F.col("compaction") == F.lit(compaction)).limit(1).count() > 0
-        if done:
-            return
-        covers = self._commits(spark).agg(F.max("version")).first()[0]
-        stored = self._stored(spark)
-        if stored is None or covers is None:
-            return
-        dates = [r[0] for r in stored.select(PARTITION).distinct().collect()]
-        attempt = "a" + uuid.uuid4().hex
-        stored.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(
-            f"{self.root}/base/compaction={compaction}/attempt={attempt}"
-        )
-        marker = spark.createDataFrame(
-            [(attempt, d, int(covers)) for d in dates], "attempt string, pickup_date date, covers bigint"
-        )
-        marker.write.mode("append").parquet(f"{self.root}/_bases/compaction={compaction}")
-
 
 def start_upsert(stream: DataFrame, table: KeyedTripTable, checkpoint_dir: str, available_now: bool = True):
     """Merge every micro-batch of a trip stream into ``table``."""
