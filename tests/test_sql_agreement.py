@@ -100,6 +100,7 @@ CASES = {
         False,
     ),
     "dedupe_trips_stream": (stream_jobs.dedupe_trips_stream, streaming_sql.DEDUPE_TRIPS_STREAM_SQL, False),
+    "distance_fare_density": (jobs.distance_fare_density, demand_sql.DISTANCE_FARE_DENSITY_SQL, False),
     "tip_rate_by_zone": (jobs.tip_rate_by_zone, demand_sql.TIP_RATE_BY_ZONE_SQL, False),
     "fare_per_minute_by_hour": (jobs.fare_per_minute_by_hour, demand_sql.FARE_PER_MINUTE_BY_HOUR_SQL, False),
 }

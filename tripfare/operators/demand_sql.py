@@ -205,6 +205,14 @@ SELECT count(*) AS n,
 FROM clean WHERE {PLAUSIBLE_SQL}
 """
 
+DISTANCE_FARE_DENSITY_SQL = f"""{_CLEAN},
+cells AS (SELECT cast(floor(trip_distance) AS INT) AS i, cast(least(floor(fare_amount / 2), 49) AS INT) AS j, count(*) AS n
+          FROM clean WHERE {PLAUSIBLE_SQL} GROUP BY ALL)
+SELECT cast(a.range AS INT) AS distance_bin, cast(b.range AS INT) AS fare_bin, cast(a.range AS DOUBLE) AS distance_from,
+       cast(2 * b.range AS DOUBLE) AS fare_from, coalesce(n, 0) AS trip_count
+FROM range(50) a CROSS JOIN range(50) b LEFT JOIN cells ON i = a.range AND j = b.range
+"""
+
 DISTANCE_FARE_BAND_SQL = f"""{_CLEAN},
 s AS (SELECT count(*) AS n, avg(trip_distance) AS mx, avg(fare_amount) AS my,
              regr_sxx(fare_amount, trip_distance) AS sxx, regr_syy(fare_amount, trip_distance) AS syy,

@@ -89,3 +89,19 @@ def equal_width_histogram(
         )
         .orderBy("bin")
     )
+
+
+def grid_counts(df: DataFrame, x: str, y: str, x_max: float, y_max: float, bins: int) -> DataFrame:
+    """(x_bin, y_bin, x_from, y_from, trip_count) for each cell of a ``bins`` by ``bins`` grid from 0 to the maxima.
+
+    Cells hold their lower edges, and those at the maxima also their upper ones;
+    empty cells are included. Rows off the grid are not counted.
+    """
+    def bin_of(name: str, maximum: float) -> F.Column:
+        return F.least(F.floor(F.col(name) * bins / maximum), F.lit(bins - 1)).cast("int")
+
+    on_grid = F.col(x).between(0, x_max) & F.col(y).between(0, y_max)
+    found = df.where(on_grid).groupBy(bin_of(x, x_max).alias("x_bin"), bin_of(y, y_max).alias("y_bin")).agg(F.count(F.lit(1)).alias("trip_count"))
+    cells = df.sparkSession.range(bins * bins).select((F.col("id") % bins).cast("int").alias("y_bin"), F.floor(F.col("id") / bins).cast("int").alias("x_bin"))
+    edges = [(F.col(f"{side}_bin") * F.lit(maximum / bins)).alias(f"{side}_from") for side, maximum in (("x", x_max), ("y", y_max))]
+    return cells.join(found, ["x_bin", "y_bin"], "left").select("x_bin", "y_bin", *edges, F.coalesce("trip_count", F.lit(0)).alias("trip_count"))

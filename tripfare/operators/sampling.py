@@ -7,7 +7,7 @@ together, and the sample is a plain filter that Spark can push and fuse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfare.functions.hashing import md5_prefix_hash, md5_unit
@@ -16,6 +16,9 @@ from tripfare.functions.hashing import md5_prefix_hash, md5_unit
 FARE_SAMPLE_SEED = 36
 SCATTER_SAMPLE_SEED = 42
 SAMPLE_FRACTION = 0.1
+# Trips drawn from each zone by the balanced sample.
+BALANCED_SIZE = 100
+BALANCED_SEED = 7
 # Train/test split: 80% training rows, three folds, seed 42.
 TRAIN_FRACTION = 0.8
 SPLIT_SEED = 42
@@ -54,3 +57,16 @@ def train_test_split(
     """Tag each row with its side ('train' or 'test') and, for training rows, a fold."""
     side = split_side(train_fraction, seed, key)
     return df.withColumn("side", side).withColumn("fold", split_fold(F.col("side"), folds, seed, key))
+
+
+def balanced_sample(df: DataFrame, group: str, size: int = BALANCED_SIZE, seed: int = BALANCED_SEED, key: str = "trip_id") -> DataFrame:
+    """From each group the ``size`` rows whose keys hash lowest, or all if there are fewer, with their ``weight``.
+
+    Keys must be unique. The weights of a group add up to its number of rows. Every
+    task cuts its own share of a group before the shuffle, so a group of any size
+    sends ``size`` rows per task.
+    """
+    order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), F.col(key)), key)
+    drawn = df.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    weights = df.groupBy(group).agg((F.count(F.lit(1)) / F.least(F.count(F.lit(1)), F.lit(size))).alias("weight"))
+    return drawn.join(weights, group)

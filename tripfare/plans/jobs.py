@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.functions.grading import explained_pct, fit_verdict as verdict_of
-from tripfare.operators import cleaning, demand, diagnostics, quality, stats
+from tripfare.operators import bootstrap, cleaning, day_summaries, demand, diagnostics, quality, stats
 from tripfare.operators import regression as reg
-from tripfare.operators.histogram import equal_width_histogram
+from tripfare.operators.histogram import equal_width_histogram, grid_counts
 from tripfare.operators.outliers import apply_fences, fences_frame, sequential_fences
 from tripfare.operators.sampling import (
+    BALANCED_SIZE,
     FARE_SAMPLE_SEED,
     SAMPLE_FRACTION,
     SCATTER_SAMPLE_SEED,
+    balanced_sample,
     in_key_sample,
     key_sample,
 )
@@ -38,6 +40,7 @@ from tripfare.schema import CLEANED_SCHEMA, DISTANCE, DROPOFF, DROPOFF_ZONE, FAR
 from tripfare.session import run_dir
 from tripfare.sources.sinks import read_csv, write_and_read_table, write_csv
 from tripfare.sources.trips import (
+    read_cleaned_trips,
     read_keyless_trips,
     read_payment_types,
     read_rate_codes,
@@ -61,7 +64,13 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Cleaned trips; with ``columns``, only those (and only their fill values are computed)."""
+    """Cleaned trips; with ``columns``, only those (and only their fill values are computed).
+
+    A table ``cleaned_trips`` in the folder, as :func:`clean_trips` writes it, is used as it stands.
+    """
+    stored = read_cleaned_trips(spark, table_path(data_dir, "cleaned_trips"))
+    if stored is not None:
+        return stored.select(*columns) if columns else stored
     return cleaning.clean_trips(_trips(spark, data_dir), columns=columns or None)
 
 
@@ -118,10 +127,14 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning ----------------------------------------------------------------
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips, written as a table and returned as stored."""
-    out = run_dir(spark, "clean_trips")
-    return write_and_read_table(_cleaned(spark, data_dir), out, mode="overwrite")
+def clean_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cleaned trips, written as a table and returned as stored.
+
+    ``path`` names the folder to write, which must not exist yet. Written as
+    ``cleaned_trips.parquet`` beside the other tables, it is what chart, report
+    and model jobs read from then on, instead of cleaning the trips again.
+    """
+    return write_and_read_table(cleaning.clean_trips(_trips(spark, data_dir)), path or run_dir(spark, "clean_trips"))
 
 
 def preview_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,6 +378,35 @@ def distance_fare_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.distance_fare_band(_cleaned(spark, data_dir, FARE, DISTANCE))
 
 
+def distance_fare_bootstrap_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% band of the fare-on-distance line from 1,000 resamples of all plausible trips."""
+    return bootstrap.distance_fare_bootstrap_band(_cleaned(spark, data_dir, FARE, DISTANCE))
+
+
+def distance_fare_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips in each cell of a grid of one mile by two dollars."""
+    plausible = _cleaned(spark, data_dir, FARE, DISTANCE).where(stats.plausible_trip())
+    cells = grid_counts(plausible, DISTANCE, FARE, stats.PLAUSIBLE_DISTANCE_MAX, stats.PLAUSIBLE_FARE_MAX, bins=50)
+    return cells.toDF("distance_bin", "fare_bin", "distance_from", "fare_from", "trip_count")
+
+
+def balanced_zone_sample(spark: SparkSession, data_dir: str, k: int = BALANCED_SIZE) -> DataFrame:
+    """``k`` random trips from every pickup zone, weighted by how many trips each stands for."""
+    trips = quality.dedupe_trips(_cleaned(spark, data_dir, "trip_id", PICKUP_ZONE, DISTANCE, FARE))
+    return balanced_sample(trips, PICKUP_ZONE, k).select("trip_id", PICKUP_ZONE, DISTANCE, FARE, "weight")
+
+
+#: The quarter, one month, one week and one day.
+REPORTED_RANGES = (("2022-01-01", "2022-03-31"), ("2022-01-01", "2022-01-31"), ("2022-02-14", "2022-02-20"), ("2022-03-17", "2022-03-17"))
+
+
+def date_range_reports(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]] = REPORTED_RANGES) -> DataFrame:
+    """Fare fences and the fare-on-distance line of standard-rate trips for date ranges, from daily summaries."""
+    trips = standard_rate_segment(_cleaned(spark, data_dir, PICKUP, FARE, DISTANCE, RATE_CODE))
+    days = write_and_read_table(day_summaries.summarise_days(trips), run_dir(spark, "day_summaries"))
+    return day_summaries.range_reports(days, ranges)
+
+
 def distance_fare_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% key-hashed sample of plausible trips as scatter points."""
     plausible = _cleaned(spark, data_dir, "trip_id", DISTANCE, FARE).where(stats.plausible_trip())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripfare.schema import (
+    CLEANED_SCHEMA,
     PAYMENT_TYPE_SCHEMA,
     RATE_CODE_SCHEMA,
     TAXI_ZONE_SCHEMA,
@@ -73,6 +74,14 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TRIP_SCHEMA, "trips")
 
 
+def read_cleaned_trips(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table of cleaned trips, or None if there is none."""
+    try:
+        return read_declared(spark, path, CLEANED_SCHEMA, "cleaned_trips")
+    except FileNotFoundError:
+        return None
+
+
 def read_keyless_trips(spark: SparkSession, path: str) -> DataFrame:
     """Raw trip records of files without record ids; ``trip_id`` is a hash of the whole row.
 
