@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import frame
-from tripfare.llm.html_text import main_text, train_block_tree
+from tripfare.llm.html_text import main_text, text_blocks, train_block_tree
 from tripfare.llm.mixing import mix_sources
 from tripfare.llm.preference_chat import format_preferences
 from tripfare.llm.quality import fit_quality_model
@@ -52,6 +53,37 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert text == {1: article, 2: "", 3: "", 4: "", 5: article}
 
 
+STORY = "<h1>A story</h1><p>It was a dark night and nobody was there.</p>"
+STORY_TEXT = "A story\nIt was a dark night and nobody was there."
+
+
+def test_main_text_of_pages_with_odd_or_neutral_markup(spark):
+    pages = [
+        f'<article class="post social-science">{STORY}</article>',
+        f'<main id="share-prices">{STORY}</main>',
+        f"<html><head><title>T</title><body>{STORY}</body>",
+        f"<div><button>Menu{STORY}</div>",
+        f'<iframe src="/x" />{STORY}',
+        f"<script src='/x'/>{STORY}",
+        f"<div>Accept our terms to go on.</div><div>{STORY}</div><div>Copyright 2025 by the publisher.</div>",
+        f'<a title="1 > 0" href="/">Home</a>{STORY}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    text = rows.select("page_id", main_text("html", train_block_tree(spark)).alias("text")).collect()
+    assert {r.page_id: r.text for r in text} == dict.fromkeys(range(len(pages)), STORY_TEXT)
+    assert rows.limit(0).select(main_text("html", 1)).collect() == []
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<a b='x\">", "<!-- ", "<script>", "<button>", "<div>", "<", "</p>", "<p>x"])
+def test_time_to_read_a_broken_page_grows_with_its_length(piece):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        text_blocks(piece * n)
+        return time.process_time() - start
+
+    assert min(seconds(80_000) for _ in range(2)) < 40 * min(seconds(8000) for _ in range(3)) + 0.2
+
+
 def test_preferences_share_the_longest_common_prefix(spark):
     # Chat turns made up for the test.
     start = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?")]
