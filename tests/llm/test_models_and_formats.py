@@ -99,6 +99,23 @@ def test_preferences_share_the_longest_common_prefix(spark):
     assert found[2].prompt is None and len(found[2].chosen) == 2 and found[2].rejected == []
 
 
+def test_sides_numbered_differently_share_their_common_turns(spark):
+    # Chat turns made up for the test; the rejected side counts from 1 and has two texts under one number.
+    rows = [("chosen", 0, "user", "Hi"), ("chosen", 1, "assistant", "Hello"), ("rejected", 1, "user", "Hi"), ("rejected", 2, "assistant", "A"), ("rejected", 2, "assistant", "B")]
+    found = format_preferences(spark.createDataFrame([(1, *r) for r in rows], "pair_id long, side string, turn long, role string, text string"))
+    (row,) = found.collect()
+    assert (row.n_shared, row.prompt) == (1, "<|start|>user\nHi<|end|>")
+    assert [s.text for s in row.rejected if s.trained] == ["A<|end|>", "B<|end|>"]
+    assert format_preferences(found.sparkSession.createDataFrame([], "pair_id long, side string, turn long, role string, text string")).count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "x", i, f"c{i}", 2, 3, 4) for i in range(20)], "doc_id long, lang string, epochs int, cut string, rest int, row int, _tokens int")
+    mixed = mix_sources(docs, {"lang": F.col("lang")}, F.lit(5), {}, budget_share=0.5)
+    assert mixed.columns == [*docs.columns, "epoch"] and mixed.count() == 10
+    assert all((r.epochs, r.cut, r.rest, r.row, r._tokens) == (r.doc_id, f"c{r.doc_id}", 2, 3, 4) for r in mixed.collect())
+
+
 @pytest.mark.parametrize("column", ["text", "lang"])
 def test_scores_ignore_other_columns(spark, column):
     docs = frame(spark, ["one two three four", "x"])

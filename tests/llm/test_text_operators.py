@@ -18,7 +18,7 @@ from tripfare.llm import context_tree
 from tripfare.llm.context_tree import count_texts, gram_scores, score_texts
 from tripfare.llm.decontamination import benchmark_overlaps, best_stretch, drop_contaminated
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
-from tripfare.llm.jaccard_join import similar_groups
+from tripfare.llm.jaccard_join import signatures, similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
 from tripfare.llm.words import block_words, text_blocks
 
@@ -60,6 +60,23 @@ def test_similar_groups_equal_all_pairs(spark, odd_texts, size, percent):
     assert len(rows) == len(sets)
 
 
+@pytest.mark.parametrize(("size", "percent"), [(4, 80), (6, 85), (9, 80), (20, 80)])
+def test_unrelated_small_sets_share_no_signature(size, percent):
+    rng = np.random.default_rng(size)
+    signed = Counter(s for _ in range(3000) for s in set(signatures(rng.integers(0, 2**63, size).astype(np.uint64), percent).tolist()))
+    assert max(signed.values()) == 1
+
+
+@pytest.mark.parametrize(("size", "percent"), [(4, 80), (5, 80), (8, 80), (7, 85), (13, 80)])
+def test_linked_small_sets_share_a_signature(size, percent):
+    rng = np.random.default_rng(size)
+    for _ in range(2000):
+        whole = rng.integers(0, 2**63, size + 1).astype(np.uint64)
+        left, right = whole[:size], whole
+        if 100 * size >= percent * (size + 1):
+            assert set(signatures(left, percent)) & set(signatures(right, percent))
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_lines_equal_a_plain_count(spark, odd_texts, keep_first):
     keys = [[lower(line).strip(SPACE) for line in (t or "").split("\n")] for t in odd_texts]

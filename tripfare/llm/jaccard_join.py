@@ -9,7 +9,9 @@ Candidates come from partition enumeration. The shingle domain is hashed into
 ``k = s * (100 - p) // p`` shingles, so they agree on all but ``k`` parts. Both
 rank their parts in one order that depends only on the parts' content (fullest
 first) and sign the first ``k + 1``: the best part on which they agree has at
-most ``k`` others above it in either ranking, so both sign it. ``n`` is common
+most ``k`` others above it in either ranking, so both sign it. Empty parts are
+not signed: a set that fills too few parts for that also signs another partition
+of the domain, and so on until one spreads it enough. ``n`` is common
 to all sets of a size band; bands overlap by the factor that linked sizes can
 differ by. Documents with equal sets count as one throughout.
 """
@@ -50,19 +52,24 @@ def signatures(shingles: np.ndarray, min_percent: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     own = size.bit_length() - 1
     bands = [own, own - 1] if size * min_percent <= 100 << own else [own]
-    spread, found = mix(shingles ^ _U(0x5851F42D4C957F2D)), []
+    found = []
     for band in bands:
         largest = (100 << (band + 1)) // min_percent
         most = largest * (100 - min_percent) // min_percent
         parts = most + most // 3 + 2
-        part = ((spread >> _U(32)) * _U(parts)) >> _U(32)
-        order = np.argsort(part)
-        counts = np.bincount(part.astype(np.int64), minlength=parts)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[order])])
-        ends = np.cumsum(counts)
-        content = sums[ends] - sums[ends - counts]
-        best = np.lexsort((content, counts))[-(differ + 1) :]
-        found.append(mix(content[best] + mix(best.astype(np.uint64) * _U(64) + _U(band))))
+        filled, partition = 0, 0
+        while filled <= differ:  # a linked set goes on as long, or shares a part before
+            partition += 1
+            spread = mix(shingles ^ _U(0x5851F42D4C957F2D * partition % (1 << 64)))
+            part = ((spread >> _U(32)) * _U(parts)) >> _U(32)
+            order = np.argsort(part)
+            counts = np.bincount(part.astype(np.int64), minlength=parts)
+            filled = np.count_nonzero(counts)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[order])])
+            ends = np.cumsum(counts)
+            content = sums[ends] - sums[ends - counts]
+            best = np.lexsort((content, counts))[-min(differ + 1, filled) :]
+            found.append(mix(content[best] + mix(best.astype(np.uint64) * _U(64) + _U(band))))
     return np.concatenate(found).view(np.int64)
 
 

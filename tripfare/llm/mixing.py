@@ -83,7 +83,8 @@ def mix_sources(
     """
     names = [f"_level{i}" for i in range(len(levels))]
     nodes = {name: F.coalesce(c.cast("string"), F.lit("")) for name, c in zip(names, levels.values())}
-    rows = docs.withColumns({**nodes, "_tokens": tokens.cast("long")})
+    # The row travels as one column, so that its names can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", *[c.alias(name) for name, c in nodes.items()], tokens.cast("long").alias("_tokens"))
     known = rows.where("doc_id is not null and _tokens > 0")
     sizes = stored(known.select("doc_id", *names, "_tokens"), "mix-sizes")
     leaves = stored(sizes.groupBy(*names).agg(F.sum("_tokens").alias("tokens")), "mix-leaves")
@@ -115,5 +116,5 @@ def mix_sources(
         .withColumn("_copies", copies)
         .where("_copies > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .select(*[c for c in docs.columns if c != "epoch"], "epoch")
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"], "epoch")
     )

@@ -22,54 +22,46 @@ def _header(role: Column) -> Column:
 def format_preferences(pairs: DataFrame) -> DataFrame:
     """(pair_id, n_shared, prompt, chosen, rejected) for ``pairs`` (pair_id, side, turn, role, text, ...).
 
-    ``side`` is "chosen" or "rejected"; other sides are ignored. Turns count by
-    their order of ``turn``; a repeated turn number counts once, with the least
-    role and text. ``n_shared`` is the length of the longest common prefix in
+    ``side`` is "chosen" or "rejected"; other sides are ignored. Turns are
+    compared by position, whatever number a side starts from: they stand in the
+    order of ``turn``, then role and text. Rows that repeat a turn count once.
+    ``n_shared`` is the length of the longest common prefix in
     turns. The prompt is null when nothing is shared; ``chosen`` and
     ``rejected`` are arrays of (text, trained), empty for a side that ends with
     the prompt or is missing. Null roles and texts count as empty, and rows
     without pair_id or turn are left out.
-
-    Turns of both sides are aligned by aggregation, so only sums and first
-    differences are exchanged before the final row per pair is put together.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    said = F.struct(role.alias("role"), text.alias("text"))
-    turns = (
-        pairs.where("pair_id is not null and turn is not null")
-        .groupBy("pair_id", "turn")
-        .agg(*[F.min(F.when(F.col("side") == side, said)).alias(side) for side in ("chosen", "rejected")])
-        .where("chosen is not null or rejected is not null")
-    )
-    first_change = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
+    turns = pairs.where("pair_id is not null and turn is not null and side in ('chosen', 'rejected')")
+    turns = turns.select("pair_id", "side", "turn", role.alias("role"), text.alias("text")).distinct()
 
-    rows = turns.groupBy("pair_id").agg(
-        first_change.alias("change"),
-        *[F.sort_array(F.collect_list(F.when(F.col(side).isNotNull(), F.struct("turn", side)))).alias(side) for side in ("chosen", "rejected")],
-    )
+    def said(side: str) -> Column:
+        numbered = F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
+        return F.transform(numbered, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text"))).alias(side)
 
-    def shared(x: Column) -> Column:
-        return F.col("change").isNull() | (x["turn"] < F.col("change"))
+    same = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
+    change = F.array_position(same, False)
+    rows = turns.groupBy("pair_id").agg(said("chosen"), said("rejected"))
+    rows = rows.withColumn("n_shared", F.when(change == 0, F.size(same)).otherwise(change - 1).cast("int"))
 
     def segments(side: str) -> Column:
-        rest = F.filter(side, lambda x: ~shared(x))
+        rest = F.slice(side, F.col("n_shared") + 1, F.size(side))
 
         def parts(x: Column) -> Column:
-            said = x[side]
-            trained = said["role"] == TRAINED_ROLE
+            trained = x["role"] == TRAINED_ROLE
             return F.array(
-                F.struct(_header(said["role"]).alias("text"), F.lit(False).alias("trained")),
-                F.struct(F.concat(said["text"], F.lit(TURN_END)).alias("text"), trained.alias("trained")),
+                F.struct(_header(x["role"]).alias("text"), F.lit(False).alias("trained")),
+                F.struct(F.concat(x["text"], F.lit(TURN_END)).alias("text"), trained.alias("trained")),
             )
 
         return F.flatten(F.transform(rest, parts))
 
-    common = F.filter("chosen", shared)
-    prompt = F.array_join(F.transform(common, lambda x: F.concat(_header(x["chosen"]["role"]), x["chosen"]["text"], F.lit(TURN_END))), "")
+    common = F.slice("chosen", F.lit(1), F.col("n_shared"))
+    prompt = F.array_join(F.transform(common, lambda x: F.concat(_header(x["role"]), x["text"], F.lit(TURN_END))), "")
     return rows.select(
         "pair_id",
-        F.size(common).alias("n_shared"),
-        F.when(F.size(common) > 0, prompt).alias("prompt"),
+        "n_shared",
+        F.when(F.col("n_shared") > 0, prompt).alias("prompt"),
         segments("chosen").alias("chosen"),
         segments("rejected").alias("rejected"),
     )
