@@ -30,8 +30,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each line that ten or more documents hold, keep the first; every document stays."""
-    kept = drop_repeated_lines(docs, min_documents=10)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # Other columns travel as one, so that none is taken for a count of lines.
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")), min_documents=10)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[changed[c].alias(c) if c in changed else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
