@@ -101,6 +101,9 @@ CASES = {
     ),
     "dedupe_trips_stream": (stream_jobs.dedupe_trips_stream, streaming_sql.DEDUPE_TRIPS_STREAM_SQL, False),
     "distance_fare_density": (jobs.distance_fare_density, demand_sql.DISTANCE_FARE_DENSITY_SQL, False),
+    "taxis_in_use": (jobs.taxis_in_use, demand_sql.TAXIS_IN_USE_SQL, False),
+    "upfront_fare_quotes": (jobs.upfront_fare_quotes, demand_sql.UPFRONT_FARE_QUOTES_SQL, False),
+    "monthly_drift_report": (jobs.monthly_drift_report, quality_sql.MONTHLY_DRIFT_REPORT_SQL, False),
     "tip_rate_by_zone": (jobs.tip_rate_by_zone, demand_sql.TIP_RATE_BY_ZONE_SQL, False),
     "fare_per_minute_by_hour": (jobs.fare_per_minute_by_hour, demand_sql.FARE_PER_MINUTE_BY_HOUR_SQL, False),
 }

@@ -255,3 +255,35 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND fare_amount > 0 AND CAST(fare_amount AS VARCHAR) NOT IN ('nan', '-nan') AND trip_distance > 0 AND CAST(trip_distance AS VARCHAR) NOT IN ('nan', '-nan')
 GROUP BY PULocationID
 """
+
+TAXIS_IN_USE_SQL = f"""{_CLEAN},
+trip AS (SELECT DISTINCT trip_id, date_trunc('second', tpep_pickup_datetime) AS s, date_trunc('second', tpep_dropoff_datetime) AS e
+         FROM clean WHERE duration_minutes > 0 AND duration_minutes <= 1440),
+part AS (SELECT h AS hour_start, greatest(s, h) AS s, least(e, h + INTERVAL 1 HOUR) AS e
+         FROM (SELECT *, unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS h FROM trip)),
+under_way AS (SELECT a.hour_start, a.s, count(*) AS n
+              FROM (SELECT DISTINCT hour_start, s FROM part) a
+              JOIN part b ON a.hour_start = b.hour_start AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2)
+SELECT p.hour_start, p.trip_count, u.peak, p.average
+FROM (SELECT hour_start, count(*) AS trip_count, sum(epoch(e - s)) / 3600.0 AS average FROM part GROUP BY 1) p
+JOIN (SELECT hour_start, max(n) AS peak FROM under_way GROUP BY 1) u ON u.hour_start = p.hour_start
+"""
+
+UPFRONT_FARE_QUOTES_SQL = f"""{_CLEAN},
+trip AS (SELECT DISTINCT trip_id, tpep_pickup_datetime AS t, PULocationID AS p, DOLocationID AS d, pickup_hour AS h,
+                fare_amount AS f, duration_minutes AS m FROM clean),
+past AS (SELECT * FROM trip WHERE t < TIMESTAMP '2022-03-01'),
+by_hour AS (SELECT p, d, h, median(f) AS f, median(m) AS m FROM past GROUP BY 1, 2, 3 HAVING count(*) >= 20),
+by_route AS (SELECT p, d, median(f) AS f, median(m) AS m FROM past GROUP BY 1, 2 HAVING count(*) >= 20),
+by_zone AS (SELECT p, median(f) AS f, median(m) AS m FROM past GROUP BY 1 HAVING count(*) >= 20),
+every AS (SELECT median(f) AS f, median(m) AS m FROM past)
+SELECT t.trip_id, coalesce(a.f, b.f, c.f, every.f) AS quoted_fare, coalesce(a.m, b.m, c.m, every.m) AS quoted_minutes,
+       CASE WHEN a.f IS NOT NULL THEN 'route_hour' WHEN b.f IS NOT NULL THEN 'route'
+            WHEN c.f IS NOT NULL THEN 'pickup_zone' ELSE 'all' END AS basis,
+       t.f AS fare_amount, t.m AS duration_minutes
+FROM trip t CROSS JOIN every
+LEFT JOIN by_hour a ON a.p = t.p AND a.d = t.d AND a.h = t.h
+LEFT JOIN by_route b ON b.p = t.p AND b.d = t.d
+LEFT JOIN by_zone c ON c.p = t.p
+WHERE t.t >= TIMESTAMP '2022-03-01'
+"""

@@ -125,15 +125,22 @@ def sequential_fences(
     return fences
 
 
-def inside_group_fences(df: DataFrame, by: str, column: str, k: float = TUKEY_K) -> DataFrame:
-    """Rows inside the fence of their own group, from exact quartiles of ``column`` per ``by``."""
+def group_fences(df: DataFrame, by: str, column: str, k: float = TUKEY_K) -> DataFrame:
+    """(``by``, lower, upper): the fence of each group, from exact quartiles of ``column``."""
     values = df.where(is_present(column))
     brackets = values.groupBy(by).agg(_brackets(column).alias("_bounds"))
     moved = _moved_to_brackets(column, [F.col("_bounds")[i] for i in range(4)])
     found = values.join(brackets, by).select(by, moved.alias("_moved")).groupBy(by).agg(_exact_quartiles("_moved").alias("_q"))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     margin = F.lit(k) * (q3 - q1)
-    return values.join(found, by).where(F.col(column).between(q1 - margin, q3 + margin)).drop("_q")
+    return found.select(by, (q1 - margin).alias("lower"), (q3 + margin).alias("upper"))
+
+
+def inside_group_fences(df: DataFrame, by: str, column: str, k: float = TUKEY_K) -> DataFrame:
+    """Rows inside the fence of their own group, from exact quartiles of ``column`` per ``by``."""
+    fences = group_fences(df, by, column, k).select(by, F.struct("lower", "upper").alias("_fence"))
+    inside_own = F.col(column).between(F.col("_fence.lower"), F.col("_fence.upper"))
+    return df.where(is_present(column)).join(fences, by).where(inside_own).drop("_fence")
 
 
 def apply_fences(df: DataFrame, fences: list[Fence]) -> DataFrame:

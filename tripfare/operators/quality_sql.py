@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from tripfare.operators.cleaning_sql import CLEAN_TRIPS_SQL
+from tripfare.operators.drift import AMOUNT_COLUMNS, CODE_COLUMNS
 from tripfare.schema import TRIP_SCHEMA
 
 _CLEAN = f"WITH clean AS ({CLEAN_TRIPS_SQL})"
@@ -107,3 +108,29 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
        true AS nullable
 FROM information_schema.columns WHERE table_name = 'trips' ORDER BY ordinal_position
 """
+
+
+def _drift_sql(column: str, distance: str) -> str:
+    """One column's drift: every month's share of each value that occurs anywhere, beside the base month's."""
+    return f"""
+SELECT * FROM (
+  WITH r AS (SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+                    CASE WHEN CAST({column} AS VARCHAR) NOT IN ('nan', '-nan') THEN {column} END AS v
+             FROM trips WHERE tpep_pickup_datetime IS NOT NULL),
+  months AS (SELECT month, count(*) AS row_count, 1 - count(v) / count(*) AS missing_share, count(v) AS known FROM r GROUP BY 1),
+  n AS (SELECT month, v, count(*) AS n FROM r WHERE v IS NOT NULL GROUP BY 1, 2),
+  grid AS (SELECT m.month, x.v, coalesce(n.n, 0) / m.known AS share
+           FROM (SELECT * FROM months WHERE known > 0) m CROSS JOIN (SELECT DISTINCT v FROM n) x
+           LEFT JOIN n ON n.month = m.month AND n.v = x.v),
+  shares AS (SELECT *, sum(share) OVER (PARTITION BY month ORDER BY v) AS up_to FROM grid),
+  apart AS (SELECT a.month, {distance} AS distance
+            FROM shares a JOIN shares b ON b.v = a.v AND b.month = DATE '2022-01-01' GROUP BY 1)
+  SELECT m.month, '{column}' AS column_name, m.row_count, m.missing_share, base.missing_share AS base_missing_share, apart.distance
+  FROM months m LEFT JOIN months base ON base.month = DATE '2022-01-01' LEFT JOIN apart ON apart.month = m.month
+  WHERE m.month <> DATE '2022-01-01')"""
+
+
+MONTHLY_DRIFT_REPORT_SQL = " UNION ALL ".join(
+    [_drift_sql(c, "sum(abs(a.share - b.share)) / 2") for c in CODE_COLUMNS]
+    + [_drift_sql(c, "max(abs(a.up_to - b.up_to))") for c in AMOUNT_COLUMNS]
+)

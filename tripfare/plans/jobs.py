@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.functions.grading import explained_pct, fit_verdict as verdict_of
-from tripfare.operators import bootstrap, cleaning, day_summaries, demand, diagnostics, quality, stats
+from tripfare.operators import bootstrap, cleaning, day_summaries, demand, diagnostics, drift, fleet, quality, stats
 from tripfare.operators import regression as reg
 from tripfare.operators.histogram import equal_width_histogram, grid_counts
 from tripfare.operators.outliers import apply_fences, fences_frame, sequential_fences
@@ -28,6 +28,7 @@ from tripfare.operators.sampling import (
     in_key_sample,
     key_sample,
 )
+from tripfare.plans import backtest
 from tripfare.plans.fare_model import (
     FareModel,
     cv_scores_frame,
@@ -175,6 +176,25 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.zone_demand_forecast(_cleaned(spark, data_dir, PICKUP, PICKUP_ZONE))
 
 
+def taxis_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis with passengers at the same time, hour by hour: the peak and the average."""
+    return fleet.taxis_in_use(_cleaned(spark, data_dir, "trip_id", PICKUP, DROPOFF, "duration_minutes"))
+
+
+def upfront_fare_quotes(
+    spark: SparkSession, data_dir: str, cutoff: str = "2022-03-01 00:00:00", min_trips: int = 20
+) -> DataFrame:
+    """Fare and minutes quoted for each trip from ``cutoff`` on, from the trips before, beside what it came to.
+
+    Each trip id counts once. The quotes are written as a table first.
+    """
+    columns = ("trip_id", PICKUP, PICKUP_ZONE, DROPOFF_ZONE, "pickup_hour", FARE, "duration_minutes")
+    trips = _cleaned(spark, data_dir, *columns)
+    before = F.col(PICKUP) < F.lit(cutoff).cast("timestamp_ntz")
+    quotes = write_and_read_table(fleet.quote_table(trips.where(before).distinct()), run_dir(spark, "quotes"))
+    return fleet.quote_trips(trips.where(~before).distinct(), quotes, min_trips)
+
+
 # --- record checks ---------------------------------------------------------------
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +233,11 @@ def amount_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.amount_consistency_check(_trips(spark, data_dir))
 
 
+def monthly_drift_report(spark: SparkSession, data_dir: str, base_month: str = "2022-01-01") -> DataFrame:
+    """How far each column's values in every month lie from those of ``base_month``."""
+    return drift.monthly_drift(_trips(spark, data_dir), base_month)
+
+
 def unlisted_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records naming a NULL, unlisted or unknown zone."""
     return quality.unlisted_zone_counts(_trips(spark, data_dir), _zones(spark, data_dir))
@@ -579,6 +604,13 @@ def fare_model_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.fare_model_by_rate_code(_cleaned(spark, data_dir, *MODEL_INPUT))
 
 
+def fare_model_backtest(
+    spark: SparkSession, data_dir: str, first_week: str = "2022-01-31", test_weeks: int = 9, train_weeks: int = 4
+) -> DataFrame:
+    """The fare model retrained week after week, next to the first one kept."""
+    return backtest.fare_model_backtest(_cleaned(spark, data_dir, PICKUP, *MODEL_INPUT), first_week, test_weeks, train_weeks)
+
+
 def fare_model_keyless_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role and predicted fare of each standard-rate trip, without using record ids."""
     raw = read_keyless_trips(spark, table_path(data_dir, "trips"))
