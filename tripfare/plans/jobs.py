@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfare.functions.grading import explained_pct, fit_verdict as verdict_of
-from tripfare.operators import bootstrap, cleaning, day_summaries, demand, diagnostics, drift, fleet, quality, stats
+from tripfare.operators import bootstrap, cleaning, day_summaries, demand, diagnostics, drift, fleet, quality, shared_rides, stats
 from tripfare.operators import regression as reg
 from tripfare.operators.histogram import equal_width_histogram, grid_counts
 from tripfare.operators.outliers import apply_fences, fences_frame, sequential_fences
@@ -181,6 +181,12 @@ def taxis_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.taxis_in_use(_cleaned(spark, data_dir, "trip_id", PICKUP, DROPOFF, "duration_minutes"))
 
 
+def shared_ride_potential(spark: SparkSession, data_dir: str, wait_minutes: int = 5, seats: int = 4) -> DataFrame:
+    """Rides each route would need if passengers who leave within ``wait_minutes`` shared a taxi."""
+    trips = _cleaned(spark, data_dir, "trip_id", PICKUP, PICKUP_ZONE, DROPOFF_ZONE, "passenger_count")
+    return shared_rides.shared_ride_potential(trips, wait_minutes, seats)
+
+
 def upfront_fare_quotes(
     spark: SparkSession, data_dir: str, cutoff: str = "2022-03-01 00:00:00", min_trips: int = 20
 ) -> DataFrame:
