@@ -17,6 +17,9 @@ CASES = {
     "daily_demand": (jobs.daily_demand, demand_sql.DAILY_DEMAND_SQL),
     "monthly_summary": (jobs.monthly_summary, demand_sql.MONTHLY_SUMMARY_SQL),
     "out_of_span_trips": (jobs.out_of_span_trips, quality_sql.OUT_OF_SPAN_TRIPS_SQL),
+    "taxis_in_use": (jobs.taxis_in_use, demand_sql.TAXIS_IN_USE_SQL),
+    "upfront_fare_quotes": (jobs.upfront_fare_quotes, demand_sql.UPFRONT_FARE_QUOTES_SQL),
+    "monthly_drift_report": (jobs.monthly_drift_report, quality_sql.MONTHLY_DRIFT_REPORT_SQL),
     "zone_window_demand_stream": (stream_jobs.zone_window_demand_stream, streaming_sql.ZONE_WINDOW_DEMAND_STREAM_SQL),
 }
 
