@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,17 +150,13 @@ def _stretches(kind: Strings):
 
 
 def _dealt(kind: Strings):
-    """Different stretches to rows for tasks: (task, unit, stretch, start, copies, symbols)."""
+    """Different stretches of common anchors to pieces for tasks: (task, unit, stretch, start, copies, symbols)."""
     names = ["task", "unit", "stretch", "start", "copies", "symbols"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = pa.Table.from_batches([batch])
-            plain, common = batch.filter(pc.invert(batch["common"])), batch.filter(batch["common"])
-            zero = pa.array(np.zeros(len(plain), np.int32))
-            yield from pa.table([plain["unit"], plain["unit"], plain["stretch"], zero, plain["copies"], plain["symbols"]], names).to_batches()
             rows = []
-            for row in common.to_pylist():
+            for row in batch.to_pylist():
                 stretch, lead = np.frombuffer(row["symbols"], kind.symbol), row["lead"]
                 low, count = 0, len(stretch) - kind.length + 1
                 while low < count:
@@ -221,9 +217,13 @@ def repeated_spans(texts: DataFrame, kind: Strings) -> DataFrame:
     schema = "unit long, stretch long, key binary, first long, lead int, common boolean, symbols binary"
     stretches = stored(around.mapInArrow(_stretches(kind), schema), "repeat-stretches")
 
-    different = stretches.groupBy("unit", "stretch").agg(F.count("*").alias("copies"), F.max("symbols").alias("symbols"), F.max("lead").alias("lead"), F.max("common").alias("common"))
-    dealt = different.mapInArrow(_dealt(kind), "task long, unit long, stretch long, start int, copies long, symbols binary")
-    judged = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_judged(kind), "unit long, stretch long, low long, high long")
+    counted = [F.count("*").alias("copies"), F.max("symbols").alias("symbols")]
+    few = stretches.where("not common").select("unit", "stretch", "symbols").repartition("unit")  # shuffled once: equal stretches have equal anchors
+    whole = few.groupBy("unit", "stretch").agg(*counted).select(F.col("unit").alias("task"), "unit", "stretch", F.lit(0).alias("start"), "copies", "symbols")
+    common = stretches.where("common").groupBy("unit", "stretch").agg(*counted, F.max("lead").alias("lead"))
+    pieces = common.mapInArrow(_dealt(kind), "task long, unit long, stretch long, start int, copies long, symbols binary").repartition("task")
+    runs_type = "unit long, stretch long, low long, high long"
+    judged = reduce(DataFrame.unionAll, [rows.sortWithinPartitions("task").mapInArrow(_judged(kind), runs_type) for rows in (whole, pieces)])
     runs = judged.groupBy("unit", "stretch").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     found = stretches.where("key is not null").select("key", "unit", "stretch", "first").join(runs, ["unit", "stretch"])
     spans = F.transform("runs", lambda r: F.struct((F.col("first") + r["low"]).alias("low"), (F.col("first") + r["high"] + (kind.length - 1)).alias("high")))
