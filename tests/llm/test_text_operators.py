@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_similar
 from tests.llm.conftest import frame
-from tripfare.llm import context_tree
+from tripfare.llm import context_tree, jaccard_join
 from tripfare.llm.context_tree import count_texts, gram_scores, score_texts
 from tripfare.llm.decontamination import benchmark_overlaps, best_stretch, drop_contaminated
 from tripfare.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, sketch
 from tripfare.llm.jaccard_join import signatures, similar_groups
 from tripfare.llm.line_dedup import drop_repeated_lines
+from tripfare.llm.tables import stored
 from tripfare.llm.words import block_words, text_blocks
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -169,6 +171,33 @@ def test_a_row_delivered_twice_stays_once(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
+def test_shared_passages_do_not_gather_documents(spark, monkeypatch):
+    """Each made-up text shares a passage with the next, so chance matches chain them all; few whole sets may be compared."""
+    rng, compared = random.Random(8), []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "similar-candidates":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(81)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]
+    near = [f"{passages[0]} {passages[1]} {word}" for word in ("one", "two", "three")]
+    rows = {r.doc_id: r.component_id for r in similar_groups(frame(spark, texts + near)).collect()}
+    assert rows == {i: i if i < 80 else 0 for i in range(83)}
+    assert sum(compared) <= 20
+
+
+def test_groups_are_joined_by_any_link_between_them(spark, monkeypatch):
+    """Each made-up text differs from the next in a few words, so the last ones are linked with the first only by the chain."""
+    monkeypatch.setattr(jaccard_join, "FIRST_PAIRS", 1)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[8 * i : 8 * i + 160]) for i in range(30)]
+    assert {r.component_id for r in similar_groups(frame(spark, texts)).collect()} == {0}
+
+
 @pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).limit(0)).collect() == []
