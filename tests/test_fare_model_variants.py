@@ -11,7 +11,7 @@ import pytest
 
 from tripfare.operators import demand
 from tripfare.operators.linear_model import VectorMoments, fit_elastic_net, mean_squared_error
-from tripfare.operators.outliers import quartiles
+from tripfare.operators.outliers import inside_group_fences, quartiles
 from tripfare.operators.regression import fit_with_mllib
 from tripfare.plans import jobs
 from tripfare.schema import CLEANED_SCHEMA
@@ -47,6 +47,20 @@ def test_fit_on_several_features_matches_mllib(spark):
         assert mean_squared_error(m, coefficients, intercept) == pytest.approx(np.mean(np.square(errors)), rel=1e-9)
 
 
+def test_group_fences_do_not_shuffle_rows_by_group(spark):
+    """Most trips have one rate code, so a join by shuffle would bring nearly all of them to one task."""
+    df = spark.createDataFrame([(i % 2, float(i)) for i in range(40)] + [(1, 1e6)], "code int, v double")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        kept = inside_group_fences(df, "code", "v")
+        assert sorted(r.v for r in kept.collect()) == [float(i) for i in range(40)]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(key, old)
+
+
 def test_exact_quartiles_equal_sorted_ranks(spark):
     values = np.random.default_rng(5).lognormal(size=40_000).round(3).tolist() + [0.0] * 9_000
     found = quartiles(spark.createDataFrame([(v,) for v in values], "v double"), "v", exact=True)
