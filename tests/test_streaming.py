@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from tripfare.operators.demand import daily_demand, hourly_demand
 from tripfare.operators.quality import SPAN_END, SPAN_START, dedupe_trips
 from tripfare.plans.fare_model import train_fare_model
 from tripfare.sources.trips import read_trips, table_path
-from tripfare.streaming import aggregates
+from tripfare.streaming import aggregates, upsert
 from tripfare.streaming import jobs as stream_jobs
 from tripfare.streaming.dedupe import DEDUPED_COLUMNS, read_deduped, start_dedupe
 from tripfare.streaming.incremental import (
@@ -209,3 +210,16 @@ def test_kept_model_scores_later_trips_across_a_restart(spark, odd):
     kept = clean_trips(later, {"RatecodeID": rate_code}).where("RatecodeID = 1")
     want = model.predictions(kept.select("trip_id", "trip_distance", "fare_amount"))
     assert_same_rows(rows_of(scored.collect()), rows_of(want.collect()))
+
+
+@pytest.mark.parametrize("most_repeated", [0, 10])
+def test_merge_shuffles_only_repeated_records_by_key(spark, sf0001, tmp_path, monkeypatch, most_repeated):
+    trips = read_trips(spark, table_path(sf0001, "trips")).dropDuplicates(["trip_id"]).orderBy("trip_id").limit(50).localCheckpoint()
+    batch = trips.unionAll(trips.limit(3)).unionAll(trips.limit(1).withColumn("trip_id", F.lit(None).cast(trips.schema["trip_id"].dataType)))
+    shuffled = []
+    monkeypatch.setattr(upsert, "dedupe_trips", lambda rows, key: shuffled.append(rows.count()) or dedupe_trips(rows, key))
+    monkeypatch.setattr(upsert, "MOST_REPEATED", most_repeated)
+    table = upsert.KeyedTripTable(str(tmp_path / "table"))
+    table.merge(batch, 0)
+    assert shuffled == [6 if most_repeated else 54]
+    assert Counter(r.trip_id for r in table.current(spark).collect()) == Counter([None, *(r.trip_id for r in trips.collect())])

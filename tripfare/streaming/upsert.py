@@ -29,12 +29,21 @@ from tripfare.schema import PICKUP, TRIP_SCHEMA
 from tripfare.streaming.source import run_to_completion
 
 PARTITION = "pickup_date"
+#: Repeated keys that are looked up in every task; with more, all records of a batch are shuffled by key.
+MOST_REPEATED = 4_000_000
 
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("attempt", T.StringType()), T.StructField("version", T.LongType())]
 )
 
 
+def _once(records: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """One record per key. Only those with a key in ``repeated`` (column ``_key``) are shuffled for it."""
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    copies = records.join(F.broadcast(repeated), same, "left_semi")
+    return records.join(F.broadcast(repeated), same, "left_anti").unionAll(dedupe_trips(copies, key))
+
+
 class KeyedTripTable:
     """One record per key, stored as appended versions partitioned by pickup date under ``root``."""
 
@@ -75,7 +84,11 @@ class KeyedTripTable:
         if self._is_committed(spark, version):
             return
         records = records.select(*self.schema.fieldNames())
-        incoming = dedupe_trips(records, self.key).withColumn(PARTITION, F.to_date(PICKUP))
+        counts = records.groupBy(F.col(self.key).alias("_key")).count()
+        repeated = counts.where("count > 1").select("_key").persist()
+        few = repeated.count() <= MOST_REPEATED
+        incoming = _once(records, repeated, self.key) if few else dedupe_trips(records, self.key)
+        incoming = incoming.withColumn(PARTITION, F.to_date(PICKUP))
         stored = self._stored(spark)
         if stored is not None:
             touched = [r[0] for r in records.select(F.to_date(PICKUP)).distinct().collect()]
@@ -90,6 +103,7 @@ class KeyedTripTable:
         incoming.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(
             f"{self.root}/data/version={version}/attempt={attempt}"
         )
+        repeated.unpersist()
         marker = spark.createDataFrame([(attempt,)], "attempt string")
         marker.write.mode("append").parquet(f"{self.root}/_commits/version={version}")
 
