@@ -10,9 +10,9 @@ This beats Spark's streaming ``dropDuplicates`` at scale on two counts:
   the dates a batch touches and only the id column), not in an ever-growing
   state store; pickups years outside the data set's span rule out an
   event-time watermark as a bound;
-* each batch is first de-duplicated with a hash aggregate that collapses
-  copies inside each task, so an id delivered a huge number of times never
-  loads one task with all of its copies.
+* of each batch, only records whose id repeats are shuffled by id, with a
+  hash aggregate that collapses copies inside each task, so an id delivered a
+  huge number of times never loads one task with all of its copies.
 """
 
 from __future__ import annotations
