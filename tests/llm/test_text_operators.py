@@ -198,6 +198,29 @@ def test_groups_are_joined_by_any_link_between_them(spark, monkeypatch):
     assert {r.component_id for r in similar_groups(frame(spark, texts)).collect()} == {0}
 
 
+def test_pairs_of_many_variants_are_not_listed(spark, monkeypatch):
+    """Made-up variants of one text share signatures but are too different to be linked, except for the last two."""
+    near, listed = jaccard_join._near, []
+
+    def counted(pairs, keepers, min_percent):
+        listed.append(pairs.count())
+        return near(pairs, keepers, min_percent)
+
+    monkeypatch.setattr(jaccard_join, "_near", counted)
+    monkeypatch.setattr(jaccard_join, "LISTED_SETS", 4, raising=False)
+    monkeypatch.setattr(jaccard_join, "BLOCK_OUTLINES", 30, raising=False)
+    variants = []
+    for i in range(120):
+        words = [f"w{j}" for j in range(300)]
+        for j in random.Random(i).sample(range(300), 9):
+            words[j] = f"new{i}x{j}"
+        variants.append(" ".join(words))
+    variants.append(variants[-1] + " end")
+    rows = {r.doc_id: r.component_id for r in similar_groups(frame(spark, variants)).collect()}
+    assert rows == {i: min(i, 119) for i in range(121)}
+    assert sum(listed) <= 10 * len(variants)
+
+
 @pytest.mark.parametrize("operator", [similar_groups, drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).limit(0)).collect() == []

@@ -16,12 +16,17 @@ to all sets of a size band; bands overlap by the factor that linked sizes can
 differ by. Documents with equal sets count as one throughout.
 
 Sets that share a signature are compared in turns. First each set meets one
-other, the one that most of its signatures name; that connects most near-copies. Only pairs under one signature whose sets are still unconnected are
-then listed, and of the pairs between the same two groups a few are compared at a
-time, as one link connects them. So chains of chance matches never put many
-documents into one unit of work. An outline of 128 bytes, which tells how many
-shingles two sets differ in at least, rules out most pairs before whole sets are
-shuffled.
+other, the one that most of its signatures name; that connects most near-copies.
+Only pairs under one signature whose sets are still unconnected follow, and of the
+pairs between the same two groups a few are compared at a time, as one link
+connects them. So chains of chance matches never put many documents into one unit
+of work. An outline of 128 bytes, which tells how many shingles two sets differ in
+at least, rules out most pairs before whole sets are shuffled.
+
+Many variants of one text share signatures, though only some of them are linked.
+Pairs under such a signature are not listed: blocks of outlines are compared, and
+only pairs that may be links become rows. The comparisons still grow with the square
+of the number of variants, at 128 bytes each and in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -48,6 +53,11 @@ OUTLINE_BITS = 1024
 #: Pairs that are first compared between two groups; each later turn takes eight times as many.
 FIRST_PAIRS = 8
 
+#: Sets under one signature from which on their pairs are no longer listed but compared in blocks.
+LISTED_SETS = 64
+#: Sets of such a block.
+BLOCK_OUTLINES = 8192
+
 _U = np.uint64
 
 
@@ -160,6 +170,27 @@ def linked_pairs(keys: np.ndarray, sets: list[np.ndarray], left: np.ndarray, min
     return found
 
 
+def _close(min_percent: int):
+    """Pairs of unconnected sets from two blocks (or within one) that their outlines let be links."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        # The largest group comes last, so that its sets are not compared with each other.
+        rows = rows.iloc[np.argsort(rows.groupby("root")["root"].transform("size").to_numpy(), kind="stable")]
+        keys, roots, blocks, sizes = (rows[c].to_numpy() for c in ("set_key", "root", "block", "n_shingles"))
+        outlines = np.frombuffer(b"".join(rows["outline"]), np.uint64).reshape(len(rows), -1)
+        found = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(roots != roots[-1]):
+            fit = (roots[i + 1 :] != roots[i]) & ((blocks[i + 1 :] != blocks[i]) | (key[1] == key[2]))
+            fit &= 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= min_percent * np.maximum(sizes[i + 1 :], sizes[i])
+            others = i + 1 + np.flatnonzero(fit)
+            differ = np.bitwise_count(outlines[others] ^ outlines[i]).sum(axis=1, dtype=np.int64)
+            near = keys[others[differ * (100 + min_percent) <= (sizes[others] + sizes[i]) * (100 - min_percent)]]
+            found.append(np.column_stack([np.minimum(near, keys[i]), np.maximum(near, keys[i])]))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return run
+
+
 def _links(min_percent: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
@@ -176,8 +207,13 @@ def _apart(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _met(shared: DataFrame) -> DataFrame:
-    """(a, b): for each set another one that most of its signatures name; each names the set with the least key."""
-    named = shared.withColumn("b", F.min("set_key").over(Window.partitionBy("signature"))).where("set_key != b")
+    """(a, b): for each set another one that most of its signatures name.
+
+    Each names the set that shares most signatures with others: of the variants
+    of a text, the one with the fewest changes of its own.
+    """
+    known = shared.withColumn("known", F.count("*").over(Window.partitionBy("set_key")))
+    named = known.withColumn("b", F.max_by("set_key", F.struct("known", "set_key")).over(Window.partitionBy("signature"))).where("set_key != b")
     counts = named.groupBy(F.col("set_key").alias("a"), "b").count()
     return counts.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -207,19 +243,33 @@ def _with_root(rows: DataFrame, roots: DataFrame, key: str, name: str) -> DataFr
     return rows.join(found, key, "left").withColumn(name, F.coalesce("_root", key)).drop("_root")
 
 
+def _near_apart(apart: DataFrame, keepers: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a signature in ``apart``, have different roots and may be links."""
+    counted = apart.withColumn("sets", F.count("*").over(Window.partitionBy("signature")))
+    sized = counted.join(keepers.select("set_key", "n_shingles", "outline"), "set_key")
+    few = sized.where(F.col("sets") < LISTED_SETS)
+    a, b = (few.select("signature", *[F.col(c).alias(f"{end}_{c}") for c in ("set_key", "n_shingles", "root")]) for end in "ab")
+    alike = 100 * F.least("a_n_shingles", "b_n_shingles") >= min_percent * F.greatest("a_n_shingles", "b_n_shingles")
+    pairs = a.join(b, "signature").where((F.col("a_set_key") < F.col("b_set_key")) & (F.col("a_root") != F.col("b_root")) & alike)
+    listed = _near(pairs.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct(), keepers, min_percent)
+
+    # Each pair of blocks is one unit of work; a set goes to every unit that its block is part of.
+    blocks = F.ceil(F.col("sets") / BLOCK_OUTLINES).cast("int")
+    many = sized.where(F.col("sets") >= LISTED_SETS).withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
+    units = many.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    units = units.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return listed.union(units.groupBy("signature", "low", "high").applyInPandas(_close(min_percent), "a long, b long")).distinct()
+
+
 def _all_links(signed: DataFrame, source: DataFrame, keepers: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links; ``signed`` has a row for each set and signature."""
-    shared = stored(_apart(signed, "set_key"), "signatures-shared")
+    shared = stored(_apart(signed, "set_key").distinct(), "signatures-shared")
     met = stored(_near(_met(shared), keepers, min_percent), "similar-pairs")
     links = _verified(met, source, keepers, shingle_words, min_percent)
     roots = stored(connected_components(links), "similar-roots")
     apart = stored(_apart(_with_root(shared, roots, "set_key", "root"), "root"), "signatures-apart")
 
-    sized = apart.join(keepers.select("set_key", "n_shingles"), "set_key")
-    a, b = (sized.select("signature", *[F.col(c).alias(f"{end}_{c}") for c in ("set_key", "n_shingles", "root")]) for end in "ab")
-    alike = 100 * F.least("a_n_shingles", "b_n_shingles") >= min_percent * F.greatest("a_n_shingles", "b_n_shingles")
-    pairs = a.join(b, "signature").where((F.col("a_set_key") < F.col("b_set_key")) & (F.col("a_root") != F.col("b_root")) & alike)
-    left = _near(pairs.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct(), keepers, min_percent)
+    left = _near_apart(apart, keepers, min_percent)
     most = FIRST_PAIRS
     groups = Window.partitionBy(F.least("a_root", "b_root"), F.greatest("a_root", "b_root")).orderBy(F.xxhash64("a", "b"), "a", "b")
     while True:
