@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 from datetime import date, datetime
 
 import pytest
 
 from tripfare.schema import PICKUP, TRIP_SCHEMA
+from tripfare.sources import monthly_store
 from tripfare.sources.monthly_store import MonthlyTripStore
 
 JANUARY, FEBRUARY = datetime(2022, 1, 31, 23, 59, 59), datetime(2022, 2, 1)
@@ -68,3 +72,40 @@ def test_rows_of_another_month_change_nothing(spark, store):
     with pytest.raises(ValueError, match="other months"):
         store.replace(date(2022, 2, 1), trips(spark, (3, FEBRUARY, 7.0), (1, JANUARY, 7.0)))
     assert held(store, spark) == before
+
+
+def test_more_months_than_files_open_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_store, "OPEN_MONTHS", 2)
+    rows = [(i, datetime(2022, 1 + i % 7, 1) if i % 8 else None, 1.0) for i in range(80)]
+    store = MonthlyTripStore(f"{tmp_path}/store")
+    store.add(trips(spark, *rows).coalesce(1))
+    assert held(store, spark) == [(i, pickup, "1.0") for i, pickup, _ in rows]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+STORE_MANY = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from tripfare.schema import PICKUP, TRIP_SCHEMA
+from tripfare.sources.monthly_store import MonthlyTripStore
+
+root = sys.argv[1]
+options = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{root}/events",
+           "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
+spark = SparkSession.builder.master("local[1]").config(map=options).getOrCreate()
+values = {"trip_id": F.col("id"), PICKUP: F.expr("timestamp_ntz'2022-01-15' + make_interval(0, int(id % 3))")}
+rows = spark.range(0, 30000, 1, 1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA])
+MonthlyTripStore(f"{root}/store").add(rows)
+spark.stop()
+"""
+
+
+def test_a_task_does_not_hold_the_records_it_stores(tmp_path):
+    """Storing months takes no memory for sorting, so it can't grow with the records of a task."""
+    (tmp_path / "events").mkdir()
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", STORE_MANY, str(tmp_path)], cwd=home, check=True, timeout=300)
+    events = [json.loads(line) for log in (tmp_path / "events").iterdir() if log.suffix != ".crc" for line in log.open()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    storing = [t["Peak Execution Memory"] for t in tasks if t["Output Metrics"]["Records Written"] == 30000]
+    assert storing == [0]

@@ -22,6 +22,8 @@ from tripfare.schema import PICKUP, TRIP_SCHEMA
 
 PLACE = [T.StructField("delivery", T.StringType()), T.StructField("pickup_month", T.DateType())]
 IN_FORCE_SCHEMA = T.StructType([*PLACE, T.StructField("version", T.LongType())])
+#: Months whose files a task writes side by side; it sorts its records by month only if it meets more.
+OPEN_MONTHS = 24
 
 
 class MonthlyTripStore:
@@ -66,7 +68,13 @@ class MonthlyTripStore:
     def _write(self, trips: DataFrame) -> str:
         delivery = "d" + uuid.uuid4().hex
         rows = trips.select(*TRIP_SCHEMA.names, F.trunc(PICKUP, "month").alias("pickup_month"))
-        rows.write.partitionBy("pickup_month").parquet(f"{self.root}/records/delivery={delivery}")
+        conf, writers = trips.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+        before = conf.get(writers)
+        conf.set(writers, str(OPEN_MONTHS))  # with one file at a time, every task would hold all its records to sort them
+        try:
+            rows.write.partitionBy("pickup_month").parquet(f"{self.root}/records/delivery={delivery}")
+        finally:
+            conf.set(writers, before)
         return delivery
 
     def _records(self, spark: SparkSession) -> DataFrame:
